@@ -95,7 +95,7 @@ def line_reason(line: Column, fields: Column, status: Column) -> Column:
     ``fields`` is ``split_fields(line)`` and ``status`` is ``number_status(fields)``
     (only read for 42-field lines that fail the whole-line pattern).
     """
-    label = strip_one_dot(fields[LABEL_POSITION])
+    label = strip_one_dot(F.get(fields, LABEL_POSITION))
     null = F.lit(None).cast("string")
     return (
         F.when(line.rlike(VALID_LINE_PATTERN), null)

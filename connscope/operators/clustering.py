@@ -4,9 +4,9 @@ Points are rows with a ``features`` column of doubles.  Centres are small (k
 rows of d doubles) and live on the driver as Python lists; everything that
 touches points is a Spark job:
 
-* ``assign_clusters`` writes each centre's squared distance as plain
-  arithmetic on array elements, so the nearest-centre search is generated
-  code with no Python and no shuffle.  Ties go to the lowest cluster.
+* ``assign_clusters`` scores each task's rows against the centres with an
+  Arrow-batched numpy kernel (see ``connscope.functions.distance``); no
+  shuffle.  Ties go to the lowest cluster.
 * ``cluster_stats`` is one pass: assignment plus a grouped sum per cluster.
   The aggregate is partial on every task, so at most k rows per task cross
   the network, however skewed the clusters are.
@@ -20,48 +20,31 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Centres = list[list[float]]
-
-
-def _square_sum(terms: list[Column]) -> Column:
-    total = None
-    for t in terms:
-        total = t * t if total is None else total + t * t
-    return total
-
+from connscope.functions.distance import nearest_centre
 
-def squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance between ``features`` and a fixed centre."""
-    return _square_sum([features[i] - F.lit(float(v)) for i, v in enumerate(centre)])
+Centres = list[list[float]]
 
 
 def assign_clusters(points: DataFrame, centres: Centres, features_col: str = "features",
                     cluster_col: str = "cluster", distance_col: str = "sq_distance") -> DataFrame:
-    """Add the nearest centre (int, ties to the lowest) and the squared distance to it."""
+    """Add the nearest centre (int, ties to the lowest) and the squared distance to it.
+
+    A narrow transformation: every task scores its own rows against the
+    centres, which travel with the task; nothing is shuffled.
+    """
     if not centres:
         raise ValueError("no centres")
     dims = {len(c) for c in centres}
     if len(dims) != 1:
         raise ValueError(f"centres of different lengths: {sorted(dims)}")
-    feats = F.col(features_col)
-    names = [f"_d{j}" for j in range(len(centres))]
-    with_d = points.select("*", *[squared_distance(feats, c).alias(n) for n, c in zip(names, centres)])
-    if len(names) == 1:
-        nearest = F.col(names[0])
-        cluster = F.lit(0)
-    else:
-        nearest = F.least(*[F.col(n) for n in names])
-        cluster = None
-        for j, n in enumerate(names):
-            cluster = (F.when(F.col(n) == nearest, F.lit(j)) if cluster is None
-                       else cluster.when(F.col(n) == nearest, F.lit(j)))
+    scored = points.withColumn("_nearest", nearest_centre(F.col(features_col), centres))
     return (
-        with_d.withColumn(cluster_col, cluster.cast("int"))
-        .withColumn(distance_col, nearest)
-        .drop(*names)
+        scored.withColumn(cluster_col, F.col("_nearest.cluster"))
+        .withColumn(distance_col, F.col("_nearest.sq_distance"))
+        .drop("_nearest")
     )
 
 

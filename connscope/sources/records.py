@@ -63,7 +63,7 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     split = lines.withColumn(FIELDS, split_fields(F.col(line_col)))
     return (
         split.where(F.size(F.col(FIELDS)) == RECORD_WIDTH)
-        .select(*keep, *[F.col(FIELDS)[i].alias(name) for i, name in enumerate(RECORD_FIELDS)])
+        .select(*keep, *[F.get(F.col(FIELDS), i).alias(name) for i, name in enumerate(RECORD_FIELDS)])
     )
 
 
@@ -83,7 +83,7 @@ def valid_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         classify_lines(lines, line_col)
         .where(F.col("reason").isNull())
-        .select(*keep, *[F.col(FIELDS)[i].alias(name) for i, name in enumerate(RECORD_FIELDS)])
+        .select(*keep, *[F.get(F.col(FIELDS), i).alias(name) for i, name in enumerate(RECORD_FIELDS)])
     )
 
 
@@ -99,11 +99,11 @@ def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     columns = []
     for i, name in enumerate(RECORD_FIELDS):
         if i in NUMERIC_POSITIONS:
-            columns.append(number_value(fields[i]).alias(name))
+            columns.append(number_value(F.get(fields, i)).alias(name))
         elif i == LABEL_POSITION:
-            columns.append(strip_one_dot(fields[i]).alias(name))
+            columns.append(strip_one_dot(F.get(fields, i)).alias(name))
         else:
-            columns.append(fields[i].alias(name))
+            columns.append(F.get(fields, i).alias(name))
     return (
         classify_lines(lines, line_col)
         .where(F.col("reason").isNull())
