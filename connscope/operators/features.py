@@ -46,11 +46,17 @@ class PointSet:
     points: DataFrame
     dictionary: DataFrame
 
-    def persist(self, vectors: bool = False) -> "PointSet":
-        """Cache the points (memory, spilling to disk) for repeated passes."""
-        from connscope.operators.clustering import with_vectors
-
-        pts = with_vectors(self.points) if vectors else self.points
+    def persist(self) -> "PointSet":
+        """Cache the points (memory, spilling to disk) for repeated passes.
+
+        Iterative passes run one task per cached partition, so a small input
+        that arrived in fewer partitions than the cluster has cores is spread
+        out first; a large input already has far more and is left alone.
+        """
+        pts = self.points
+        cores = pts.sparkSession.sparkContext.defaultParallelism
+        if pts.rdd.getNumPartitions() < cores:
+            pts = pts.repartition(cores)
         return PointSet(pts.persist(StorageLevel.MEMORY_AND_DISK), self.dictionary)
 
     def unpersist(self) -> None:

@@ -48,7 +48,7 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     quarantine = storage.write_table(rec.quarantine(lines), f"{out}/quarantine")
     records = rec.typed_records(lines)
     keep = [c for c in ("line_id", "source") if c in lines.columns]
-    ps = connection_points(records, keep=keep).persist(vectors=True)
+    ps = connection_points(records, keep=keep).persist()
     try:
         listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
         n = ps.points.count()

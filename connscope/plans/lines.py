@@ -113,6 +113,27 @@ SELECT line_id, source, reason, column_name AS "column"
 FROM checked_lines WHERE reason IS NOT NULL"""
 
 
+def ingest_connection_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Validate raw lines; write valid ones as typed records and invalid ones to
+    a quarantine, each a table that a rerun replaces.  Returns the records."""
+    from pyspark import StorageLevel
+
+    classified = rec.classify_lines(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    base = out_path or storage.fresh_dir(spark, "ingest")
+    try:
+        storage.write_table(
+            classified.where(F.col("reason").isNotNull()).select("line_id", "source", "reason", "column"),
+            f"{base}/quarantine")
+        return storage.write_table(rec.typed_from_classified(classified), f"{base}/records")
+    finally:
+        classified.unpersist()
+
+
+INGEST_CONNECTION_LINES_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT * FROM records"""
+
+
 def line_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per (source, reason); valid lines have a null reason."""
     checked = rec.classify_lines(_lines(spark, folder))

@@ -94,7 +94,12 @@ def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     exact text and ``label`` loses at most one final dot.  Invalid lines are
     dropped; ``quarantine`` returns them.
     """
-    keep = _passthrough(lines, line_col)
+    return typed_from_classified(classify_lines(lines, line_col), line_col)
+
+
+def typed_from_classified(classified: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed records from the output of ``classify_lines``."""
+    keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
     fields = F.col(FIELDS)
     columns = []
     for i, name in enumerate(RECORD_FIELDS):
@@ -104,8 +109,4 @@ def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
             columns.append(strip_one_dot(F.get(fields, i)).alias(name))
         else:
             columns.append(F.get(fields, i).alias(name))
-    return (
-        classify_lines(lines, line_col)
-        .where(F.col("reason").isNull())
-        .select(*keep, *columns)
-    )
+    return classified.where(F.col("reason").isNull()).select(*keep, *columns)

@@ -60,6 +60,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions (default:
+    the cluster's cores) when it arrived in fewer, as a few large files or
+    row groups do.  An input with enough partitions is returned untouched,
+    so large inputs are never shuffled here.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing whatever the path held, and read it back."""
     writer = df.write.mode("overwrite")

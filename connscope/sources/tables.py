@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connscope.sources.storage import spread
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def conn_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines: (line_id, source, line)."""
-    return read_table(spark, folder, "conn_lines").select("line_id", "source", "line")
+    """Raw lines: (line_id, source, line), spread over the cores when few files hold them."""
+    return spread(read_table(spark, folder, "conn_lines").select("line_id", "source", "line"))
 
 
 def conn_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "conn_log")
+    """The sensor log, spread over the cores when few files hold it."""
+    return spread(read_table(spark, folder, "conn_log"))
 
 
 def code_book(spark: SparkSession, folder: str) -> DataFrame:
