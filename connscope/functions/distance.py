@@ -60,3 +60,31 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
         return pd.DataFrame({"cluster": idx.astype(np.int32), "sq_distance": dist})
 
     return _nearest(features)
+
+
+CLUSTER_SUMS_SCHEMA = "cluster int, n long, cost double, sums array<double>"
+
+
+def cluster_sums(centres: Sequence[Sequence[float]], features_col: str = "features"):
+    """A ``mapInPandas`` function: per task, each cluster's point count, cost
+    and coordinate sums, as k rows.  One Lloyd step needs only these, so a
+    task ships k rows however many points it holds."""
+    table = np.asarray(centres, dtype=np.float64)
+    k, d = table.shape
+
+    def run(batches):
+        sums = np.zeros((k, d))
+        counts = np.zeros(k, dtype=np.int64)
+        costs = np.zeros(k)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            pts = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
+            idx, dist = nearest(pts, table)
+            np.add.at(sums, idx, pts)
+            counts += np.bincount(idx, minlength=k)
+            costs += np.bincount(idx, weights=dist, minlength=k)
+        yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "n": counts,
+                            "cost": costs, "sums": list(sums)})
+
+    return run

@@ -7,9 +7,9 @@ touches points is a Spark job:
 * ``assign_clusters`` scores each task's rows against the centres with an
   Arrow-batched numpy kernel (see ``connscope.functions.distance``); no
   shuffle.  Ties go to the lowest cluster.
-* ``cluster_stats`` is one pass: assignment plus a grouped sum per cluster.
-  The aggregate is partial on every task, so at most k rows per task cross
-  the network, however skewed the clusters are.
+* ``cluster_stats`` is one pass: each task assigns its points and sums them
+  per cluster in numpy, so at most k rows per task cross the network,
+  however skewed the clusters are.
 * ``lloyd`` repeats that pass; ``fit_kmeans`` delegates seeding and the
   iterations to Spark ML (parallel k-means++ or random seeding).
 """
@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.functions.distance import nearest_centre
+from connscope.functions.distance import CLUSTER_SUMS_SCHEMA, cluster_sums, nearest_centre
 
 Centres = list[list[float]]
 
@@ -75,13 +75,15 @@ class ClusterStats:
 
 
 def cluster_stats(points: DataFrame, centres: Centres, features_col: str = "features") -> ClusterStats:
+    """One pass: each task assigns its points and returns per-cluster partial
+    sums (k rows), which one small aggregate combines."""
     k, d = len(centres), len(centres[0])
-    feats = F.col(features_col)
+    partials = points.select(features_col).mapInPandas(
+        cluster_sums(centres, features_col), CLUSTER_SUMS_SCHEMA)
     rows = (
-        assign_clusters(points, centres, features_col)
-        .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("cost"),
-             *[F.sum(feats[i]).alias(f"s{i}") for i in range(d)])
+        partials.groupBy("cluster")
+        .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+             *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(d)])
         .collect()
     )
     counts, costs = [0] * k, [0.0] * k

@@ -1,7 +1,8 @@
 """The whole clustering job: raw lines to dictionaries, a point count and a k sweep.
 
 1. Read the lines (a table, a list of text files, or a folder of part files).
-2. Set invalid lines aside in a quarantine table, each with its reason.
+2. Parse once: invalid lines go to a quarantine table with their reason,
+   valid ones to a typed record table that every later pass reads.
 3. Build the value-to-code dictionaries over the valid lines and report them.
 4. Encode and assemble the points, persist them and count them.
 5. Sweep k from ``k_start`` until the clustering cost levels off; store the
@@ -16,6 +17,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from connscope.operators.encoding import dictionary_listing
@@ -45,8 +47,13 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     """Run the job on a DataFrame of lines (a ``line`` column; ``source`` and
     ``line_id`` ride along when present)."""
     out = out_dir or storage.fresh_dir(spark, "cluster-job")
-    quarantine = storage.write_table(rec.quarantine(lines), f"{out}/quarantine")
-    records = rec.typed_records(lines)
+    classified = rec.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = storage.write_table(
+            classified.where("reason IS NOT NULL").drop("_fields"), f"{out}/quarantine")
+        records = storage.write_table(rec.typed_from_classified(classified), f"{out}/records")
+    finally:
+        classified.unpersist()
     keep = [c for c in ("line_id", "source") if c in lines.columns]
     ps = connection_points(records, keep=keep).persist()
     try:

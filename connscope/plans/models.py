@@ -27,8 +27,12 @@ REFINE_SET = 503
 
 
 def line_points(spark: SparkSession, folder: str) -> PointSet:
-    """Valid lines as points, keeping line_id and the label for reports."""
-    records = rec.typed_records(tables.conn_lines(spark, folder))
+    """Valid lines as points, keeping line_id and the label for reports.
+
+    The lines are parsed once into a staged typed-record table; the
+    dictionary pass and the encoding pass both read that table.
+    """
+    records = storage.stage(rec.typed_records(tables.conn_lines(spark, folder)), "records")
     return connection_points(records, keep=("line_id", "label"))
 
 

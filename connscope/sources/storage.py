@@ -72,6 +72,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the work folder and read it back.
+
+    Used where an expensive derivation (regex parsing of raw text) feeds
+    several passes: later passes re-read compressed columns, pruned to what
+    each needs, instead of re-deriving them, and a lost executor re-reads
+    files instead of recomputing the plan.
+    """
+    return write_table(df, fresh_dir(df.sparkSession, name))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing whatever the path held, and read it back."""
     writer = df.write.mode("overwrite")
