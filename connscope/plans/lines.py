@@ -92,6 +92,12 @@ def numeric_errors(spark: SparkSession, folder: str) -> DataFrame:
         F.col("reason").isin("bad_number", "non_finite")).select("line_id", "reason", "column")
 
 
+NUMERIC_ERRORS_SQL = f"""
+WITH {CHECKED_LINES_CTE}
+SELECT line_id, reason, column_name AS "column"
+FROM checked_lines WHERE reason IN ('bad_number', 'non_finite')"""
+
+
 CAST_NUMERIC_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT line_id, {", ".join(NUMERIC_FIELDS)} FROM records"""
@@ -237,10 +243,20 @@ def code_book_misses(spark: SparkSession, folder: str) -> DataFrame:
     return (
         records.join(missing.select("line_id"), "line_id", "left_semi")
         .unpivot(["line_id"], list(DICTIONARY_COLUMNS), "column_name", "value")
-        .join(F.broadcast(tables.code_book(spark, folder)), ["column_name", "value"], "left_anti")
+        .join(storage.broadcast_if_small(tables.code_book(spark, folder)), ["column_name", "value"],
+              "left_anti")
+        .select("line_id", "column_name", "value")
     )
 
 
+CODE_BOOK_MISSES_SQL = f"""
+WITH {RECORDS_CTE},
+pairs AS (""" + " UNION ALL ".join(
+    f"SELECT line_id, '{c}' AS column_name, {c} AS value FROM records" for c in DICTIONARY_COLUMNS) + """)
+SELECT p.line_id, p.column_name, p.value FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM code_book b WHERE b.column_name = p.column_name AND b.value = p.value)"""
+
+
 ENCODE_WITH_CODE_BOOK_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT r.line_id, """ + ", ".join(f"b_{c}.code AS {c}_code" for c in DICTIONARY_COLUMNS) + """
