@@ -114,3 +114,23 @@ def test_code_book_misses_name_the_missing_values(spark, small_dir):
     misses = lines.code_book_misses(spark, small_dir).collect()
     book = {(r["column_name"], r["value"]) for r in lines.tables.code_book(spark, small_dir).collect()}
     assert all((m["column_name"], m["value"]) not in book for m in misses)
+
+
+def test_decoding_undoes_encoding(spark, small_dir):
+    from connscope.layout import DICTIONARY_COLUMNS
+    from connscope.operators.encoding import build_dictionary, encode_columns
+    from connscope.sources import storage
+
+    records = rec.typed_records(lines.tables.conn_lines(spark, small_dir))
+    dictionary = storage.materialize(build_dictionary(records))
+    coded = encode_columns(records, dictionary, list(DICTIONARY_COLUMNS))
+    decoded = coded
+    for c in DICTIONARY_COLUMNS:
+        back = dictionary.where(F.col("column_name") == c).select(
+            F.col("code").alias(f"{c}_code"), F.col("value").alias(f"{c}_back"))
+        decoded = decoded.join(F.broadcast(back), f"{c}_code", "left")
+    mismatch = None
+    for c in DICTIONARY_COLUMNS:
+        test = ~F.col(c).eqNullSafe(F.col(f"{c}_back"))
+        mismatch = test if mismatch is None else mismatch | test
+    assert decoded.where(mismatch).count() == 0

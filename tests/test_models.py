@@ -93,3 +93,15 @@ def test_unscorable_lines_are_set_aside(spark, small_dir):
     assert scores.count() + skipped_ids == valid
     assert scores.join(skipped, "line_id").count() == 0
     assert skipped.where(F.col("value").isNull()).count() == 0
+
+
+def test_best_of_runs_is_no_worse_than_any_run(spark, small_dir):
+    from connscope.operators.clustering import clustering_cost
+
+    ps = models.line_points(spark, small_dir).persist()
+    try:
+        best, centres, costs = fits.best_of_runs(ps.points, 4, runs=3)
+        assert costs[best] == min(costs)
+        assert clustering_cost(ps.points, centres) == pytest.approx(costs[best], rel=1e-9)
+    finally:
+        ps.unpersist()
