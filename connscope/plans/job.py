@@ -6,7 +6,7 @@
 3. Build the value-to-code dictionaries over the valid lines and report them.
 4. Encode and assemble the points, persist them and count them.
 5. Sweep k from ``k_start`` until the clustering cost levels off; store the
-   sweep report as a table.
+   point count and the sweep report as tables.
 
 Only dictionaries, counts, centres and costs reach the driver.
 """
@@ -63,6 +63,7 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
         sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, n=n)
     finally:
         ps.unpersist()
+    spark.createDataFrame([(n,)], "points bigint").write.mode("overwrite").parquet(f"{out}/point_count")
     report = storage.write_table(sweep.report(spark), f"{out}/sweep")
     return JobResult(sweep, report, listing, quarantine, n, out)
 
