@@ -210,39 +210,33 @@ def exact_rank_value(df: DataFrame, col: str, rank: int, small: int = 100_000) -
 
     A distributed selection: approximate quantiles bracket the target, exact
     counts place it, and only once a bracket holds at most ``small`` values are
-    they sorted on the driver.  Each round is one or two passes and shrinks
-    the bracket about a thousandfold; nothing unbounded reaches the driver.
+    they sorted (a per-task top-n).  Each round is two passes and shrinks the
+    bracket about a thousandfold; nothing unbounded reaches the driver.
     """
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo, hi, below = None, None, 0
+    x = F.col("x")
+    lo, hi, below = None, None, 0  # the bracket [lo, hi]; ``below`` values lie under lo
     while True:
-        sub = values
-        if lo is not None:
-            sub = sub.where((F.col("x") >= lo) & (F.col("x") <= hi))
+        sub = values if lo is None else values.where((x >= lo) & (x <= hi))
         stats = sub.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
                         F.max("x").alias("hi")).first()
-        n = int(stats["n"])
-        target = rank - below
-        if target < 1 or target > n:
+        n, target = int(stats["n"]), rank - below
+        if not 1 <= target <= n:
             raise ValueError(f"rank {rank} outside the {below + n} values")
         if stats["lo"] == stats["hi"]:
             return float(stats["lo"])
         if n <= small:
-            rows = sub.orderBy("x").limit(target).collect()
-            return float(rows[-1]["x"])
+            return float(sub.orderBy("x").limit(target).collect()[-1]["x"])
         frac = target / n
-        eps = 0.001
-        qs = [max(frac - eps, 0.0), min(frac + eps, 1.0)]
-        a, b = sub.agg(F.percentile_approx("x", qs, 100_000)).first()[0]
-        counts = sub.agg(F.count(F.when(F.col("x") < a, 1)).alias("lt"),
-                         F.count(F.when(F.col("x") <= b, 1)).alias("le")).first()
-        if counts["lt"] < target <= counts["le"]:
-            lo, hi, below = a, b, below + int(counts["lt"])
-        elif target <= counts["lt"]:
+        a, b = sub.agg(F.percentile_approx(
+            "x", [max(frac - 0.001, 0.0), min(frac + 0.001, 1.0)], 100_000)).first()[0]
+        counts = sub.agg(F.count(F.when(x < a, 1)).alias("lt"),
+                         F.count(F.when(x <= b, 1)).alias("le")).first()
+        lt, le = int(counts["lt"]), int(counts["le"])
+        if target <= lt:  # below a
             lo, hi = stats["lo"], a
-        else:
-            lo, hi, below = b, stats["hi"], below + int(counts["le"])
-            # values equal to b were counted; keep them out of the new bracket
-            sub_next = values.where((F.col("x") > b) & (F.col("x") <= hi))
-            rest = sub_next.agg(F.min("x")).first()[0]
-            lo = rest
+        elif target <= le:  # within [a, b]
+            lo, hi, below = a, b, below + lt
+        else:  # above b: the bracket starts at the next value over b
+            nxt = sub.where(x > b).agg(F.min("x")).first()[0]
+            lo, hi, below = nxt, stats["hi"], below + le
