@@ -15,7 +15,7 @@ MODEL_QUERIES = [
     "score_connections",
 ]
 LOG_QUERIES = ["late_connections", "host_traffic_features", "service_traffic_features",
-               "connection_features_from_log"]
+               "connection_features_from_log", "host_flood_summary"]
 
 
 @pytest.mark.parametrize("name", MODEL_QUERIES)
