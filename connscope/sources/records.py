@@ -69,12 +69,13 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Invalid lines with the failed check (``reason``) and failing field (``column``)."""
-    keep = _passthrough(lines, line_col)
-    return (
-        classify_lines(lines, line_col)
-        .where(F.col("reason").isNotNull())
-        .select(*keep, "reason", "column")
-    )
+    return quarantine_from_classified(classify_lines(lines, line_col), line_col)
+
+
+def quarantine_from_classified(classified: DataFrame, line_col: str = "line") -> DataFrame:
+    """The quarantine from the output of ``classify_lines``."""
+    keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
+    return classified.where(F.col("reason").isNotNull()).select(*keep, "reason", "column")
 
 
 def valid_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:

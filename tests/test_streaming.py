@@ -131,3 +131,21 @@ def test_hourly_counts_stream_equals_batch(spark, tmp_path):
     assert sum(got.values()) == 119  # 120 connections, one of them late
     assert set(c for _, c in got) == {"dos", "normal"}
     assert os.path.isdir(f"{root}/out/partial_counts")
+
+
+def test_ingest_from_text_files(spark, tmp_path):
+    import gzip
+
+    root = str(tmp_path)
+    os.makedirs(f"{root}/in")
+    rows = [line for _, _, line in _lines(1, 30)]
+    with open(f"{root}/in/part-00000", "w") as f:
+        f.write("\n".join(rows[:15]) + "\n")
+    with gzip.open(f"{root}/in/part-00001.gz", "wt") as f:
+        f.write("\n".join(rows[15:]) + "\n")
+    line_streams.start_ingest(line_streams.text_line_stream(spark, f"{root}/in"), f"{root}/out",
+                              f"{root}/ckpt").awaitTermination()
+    got = line_streams.ingested_records(spark, f"{root}/out")
+    want = rec.typed_records(spark.createDataFrame([(r,) for r in rows], "line string"))
+    assert got.count() == want.count()
+    assert set(got.columns) >= {"source", "duration", "label"}
