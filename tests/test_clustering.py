@@ -93,3 +93,17 @@ def test_spark_ml_fit_on_separated_groups(spark, points):
     fit = clustering.fit_kmeans(vec, 3, seed=1)
     assert clustering.clustering_cost(vec, fit.centres) == pytest.approx(24.0)
     vec.unpersist()
+
+
+def test_nearest_kernel_matches_exact_differences():
+    from connscope.functions.distance import nearest, squared_distances
+
+    rng = np.random.default_rng(5)
+    x = np.round(rng.lognormal(3, 3, size=(5000, 41)), 2) * (rng.random((5000, 41)) < 0.5)
+    c = x[rng.choice(len(x), 9)].copy()
+    c[4] = c[2]  # a repeated centre: exact ties go to the lower index
+    x[:20] = c[2]
+    idx, dist = nearest(x, c)
+    exact = squared_distances(x, c)
+    assert (idx == exact.argmin(axis=1)).all()
+    assert np.array_equal(dist, exact[np.arange(len(x)), idx])
