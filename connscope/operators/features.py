@@ -46,8 +46,12 @@ class PointSet:
     points: DataFrame
     dictionary: DataFrame
 
-    def persist(self) -> "PointSet":
-        """Cache the points (memory, spilling to disk) for repeated passes.
+    def persist(self, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> "PointSet":
+        """Cache the points for repeated passes (memory, spilling to disk, by default).
+
+        Where Spark ML fits on them, pass ``StorageLevel.DISK_ONLY``: Spark ML
+        keeps its own vector copy in memory during a fit, and this copy is
+        then read only once per fit and once per cost pass.
 
         Iterative passes run one task per cached partition, so a small input
         that arrived in fewer partitions than the cluster has cores is spread
@@ -57,7 +61,7 @@ class PointSet:
         cores = pts.sparkSession.sparkContext.defaultParallelism
         if pts.rdd.getNumPartitions() < cores:
             pts = pts.repartition(cores)
-        return PointSet(pts.persist(StorageLevel.MEMORY_AND_DISK), self.dictionary)
+        return PointSet(pts.persist(level), self.dictionary)
 
     def unpersist(self) -> None:
         self.points.unpersist()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def lineitem_kmeans_sweep(spark: SparkSession, folder: str, k_start: int = 10,
                           k_max: int = 12, threshold: float = 0.01) -> DataFrame:
     """The k sweep over line items: quantity, price, discount, tax and two coded flags."""
     items = tables.read_table(spark, folder, "lineitem")
-    ps = table_points(items, LINEITEM_NUMERIC, LINEITEM_FLAGS).persist()
+    ps = table_points(items, LINEITEM_NUMERIC, LINEITEM_FLAGS).persist(StorageLevel.DISK_ONLY)
     try:
         return sweep_points(ps.points, k_start, threshold, k_max).report(spark)
     finally:

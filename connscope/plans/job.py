@@ -55,7 +55,7 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     finally:
         classified.unpersist()
     keep = [c for c in ("line_id", "source") if c in lines.columns]
-    ps = connection_points(records, keep=keep).persist()
+    ps = connection_points(records, keep=keep).persist(StorageLevel.DISK_ONLY)
     try:
         listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
         n = ps.points.count()
