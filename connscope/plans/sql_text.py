@@ -9,6 +9,7 @@ pieces spell the line rules once: split, check, type, encode.
 from __future__ import annotations
 
 from connscope.layout import (
+    ATTACK_TAXONOMY,
     CATEGORICAL_FIELDS,
     DICTIONARY_COLUMNS,
     FEATURE_FIELDS,
@@ -110,8 +111,6 @@ points AS (
 
 def taxonomy_case(label: str) -> str:
     """A CASE expression mapping a label to its attack category."""
-    from connscope.layout import ATTACK_TAXONOMY
-
     whens = " ".join(
         f"WHEN {label} IN ({', '.join(repr(x) for x in labels)}) THEN '{cat}'"
         for cat, labels in ATTACK_TAXONOMY.items())
