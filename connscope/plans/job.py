@@ -47,13 +47,9 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     """Run the job on a DataFrame of lines (a ``line`` column; ``source`` and
     ``line_id`` ride along when present)."""
     out = out_dir or storage.fresh_dir(spark, "cluster-job")
-    classified = rec.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = storage.write_table(
-            classified.where("reason IS NOT NULL").drop("_fields"), f"{out}/quarantine")
-        records = storage.write_table(rec.typed_from_classified(classified), f"{out}/records")
-    finally:
-        classified.unpersist()
+    checked = storage.write_table(rec.checked_records(lines), f"{out}/checked")
+    quarantine = storage.write_table(rec.quarantine_of_checked(checked), f"{out}/quarantine")
+    records = rec.records_of_checked(checked)
     keep = [c for c in ("line_id", "source") if c in lines.columns]
     ps = connection_points(records, keep=keep).persist(StorageLevel.DISK_ONLY)
     try:

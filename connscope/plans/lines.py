@@ -7,7 +7,6 @@ the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,15 +121,10 @@ FROM checked_lines WHERE reason IS NOT NULL"""
 def ingest_connection_lines(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Validate raw lines; write valid ones as typed records and invalid ones to
     a quarantine, each a table that a rerun replaces.  Returns the records."""
-    classified = rec.classify_lines(_lines(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_path or storage.fresh_dir(spark, "ingest")
-    try:
-        storage.write_table(
-            classified.where(F.col("reason").isNotNull()).select("line_id", "source", "reason", "column"),
-            f"{base}/quarantine")
-        return storage.write_table(rec.typed_from_classified(classified), f"{base}/records")
-    finally:
-        classified.unpersist()
+    checked = storage.stage(rec.checked_records(_lines(spark, folder)), "checked")
+    storage.write_table(rec.quarantine_of_checked(checked).drop("line"), f"{base}/quarantine")
+    return storage.write_table(rec.records_of_checked(checked), f"{base}/records")
 
 
 INGEST_CONNECTION_LINES_SQL = f"""

@@ -98,6 +98,46 @@ def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return typed_from_classified(classify_lines(lines, line_col), line_col)
 
 
+def checked_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line once: pass-through columns, ``reason`` and ``column`` (null
+    when valid), the raw line (kept only when invalid) and the typed fields
+    (null when invalid).
+
+    Staged as one table, it yields both the records and the quarantine from a
+    single parse, without caching raw text and split fields.
+    """
+    classified = classify_lines(lines, line_col)
+    keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
+    valid = F.col("reason").isNull()
+    fields = F.col(FIELDS)
+    columns = []
+    for i, name in enumerate(RECORD_FIELDS):
+        if i in NUMERIC_POSITIONS:
+            value = number_value(F.get(fields, i))
+        elif i == LABEL_POSITION:
+            value = strip_one_dot(F.get(fields, i))
+        else:
+            value = F.get(fields, i)
+        columns.append(F.when(valid, value).alias(name))
+    return classified.select(*keep, "reason", "column",
+                             F.when(~valid, F.col(line_col)).alias(line_col), *columns)
+
+
+def records_of_checked(checked: DataFrame, line_col: str = "line") -> DataFrame:
+    """The valid rows of ``checked_records`` as typed records."""
+    keep = [c for c in checked.columns
+            if c not in ("reason", "column", line_col) and c not in RECORD_FIELDS]
+    return checked.where(F.col("reason").isNull()).select(*keep, *RECORD_FIELDS)
+
+
+def quarantine_of_checked(checked: DataFrame, line_col: str = "line") -> DataFrame:
+    """The invalid rows of ``checked_records``: pass-through columns, the line,
+    the reason and the failing column."""
+    keep = [c for c in checked.columns
+            if c not in ("reason", "column", line_col) and c not in RECORD_FIELDS]
+    return checked.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason", "column")
+
+
 def typed_from_classified(classified: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed records from the output of ``classify_lines``."""
     keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
