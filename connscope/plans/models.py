@@ -17,7 +17,14 @@ from connscope.operators.encoding import encode_columns
 from connscope.operators.features import PointSet, assemble_features, connection_points
 from connscope.operators.sweep import run_sweep, timed
 from connscope.operators.taxonomy import with_category
-from connscope.plans.sql_text import POINTS_CTE, RECORDS_CTE, assigned_cte, taxonomy_case
+from connscope.plans.sql_text import (
+    POINTS_CTE,
+    RECORDS_CTE,
+    assigned_cte,
+    hash_start_sql,
+    lloyd_ctes,
+    taxonomy_case,
+)
 from connscope.sources import records as rec
 from connscope.sources import storage, tables
 from connscope.sources.models import CentreModel
@@ -214,6 +221,14 @@ def refine_centroids(spark: SparkSession, folder: str, set_id: int = REFINE_SET,
         "cluster int, center array<double>, size bigint")
 
 
+_REFINE_START = f"SELECT DISTINCT cluster, center FROM centre_sets WHERE set_id = {REFINE_SET}"
+
+REFINE_CENTROIDS_SQL = f"""
+WITH {POINTS_CTE},
+{lloyd_ctes(_REFINE_START, "r_")}
+SELECT cluster, center, CAST(size AS BIGINT) AS size FROM r_finals"""
+
+
 def refine_cost_trace(spark: SparkSession, folder: str, set_id: int = REFINE_SET,
                       max_iter: int = 10, tol: float = 1e-4) -> DataFrame:
     """Cost after every Lloyd iteration from a stored model, with the largest move."""
@@ -227,6 +242,14 @@ def refine_cost_trace(spark: SparkSession, folder: str, set_id: int = REFINE_SET
         [(i, c, m) for i, c, m in result.trace], "iteration int, wssse double, moved double")
 
 
+REFINE_COST_TRACE_SQL = f"""
+WITH {POINTS_CTE},
+{lloyd_ctes(_REFINE_START, "r_")}
+SELECT CAST(c.iteration AS INTEGER) AS iteration, c.wssse, m.moved
+FROM r_costs c LEFT JOIN r_moves m ON m.it = c.iteration, r_stop s
+WHERE c.iteration <= s.it"""
+
+
 def kmeans_single_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The k = 1 model: the mean of all points and its cost."""
     centre, cost, _ = clustering.mean_centre(line_points(spark, folder).points)
@@ -258,6 +281,12 @@ def kmeans_reproducible(spark: SparkSession, folder: str, k: int = 10, seed: int
         "cluster int, center array<double>, size bigint, wssse double")
 
 
+KMEANS_REPRODUCIBLE_SQL = f"""
+WITH {POINTS_CTE},
+{lloyd_ctes(hash_start_sql(10), "h_")}
+SELECT CAST(cluster AS INTEGER) AS cluster, center, CAST(size AS BIGINT) AS size, wssse FROM h_finals"""
+
+
 def k_sweep_reproducible(spark: SparkSession, folder: str, k_start: int = 10, k_max: int = 14,
                          threshold: float = 0.01, seed: int = 42) -> DataFrame:
     """The k sweep with hash-seeded Lloyd fits, so costs and the stopping k repeat."""
@@ -276,6 +305,33 @@ def k_sweep_reproducible(spark: SparkSession, folder: str, k_start: int = 10, k_
     return sweep.report(spark).select("k", "wssse")
 
 
+def _sweep_sql(k_start: int = 10, k_max: int = 14, threshold: float = 0.01) -> str:
+    ks = range(k_start, k_max + 1)
+    chains = ",\n".join(lloyd_ctes(hash_start_sql(k), f"k{k}_") for k in ks)
+    costs = " UNION ALL ".join(f"SELECT {k} AS k, (SELECT max(wssse) FROM k{k}_finals) AS c" for k in ks)
+    return f"""
+WITH {POINTS_CTE},
+{chains},
+costs AS ({costs}),
+tested AS (
+  SELECT k, c,
+         CASE WHEN k = {k_start} THEN 1.0 ELSE lag(c, 1) OVER (ORDER BY k) END AS cur,
+         CASE WHEN k = {k_start} THEN 0.0 WHEN k = {k_start + 1} THEN 1.0
+              ELSE lag(c, 2) OVER (ORDER BY k) END AS prv
+  FROM costs),
+passed AS (
+  SELECT k, c,
+         k < (SELECT count(*) FROM points) // 2
+         AND CASE WHEN cur = 0 THEN prv > 0 ELSE abs(cur - prv) / cur > {threshold} END AS ok
+  FROM tested)
+SELECT CAST(k AS INTEGER) AS k, c AS wssse FROM (
+  SELECT k, c, bool_and(ok) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM passed) WHERE run"""
+
+
+K_SWEEP_REPRODUCIBLE_SQL = _sweep_sql()
+
+
 def model_save_load(spark: SparkSession, folder: str, set_id: int = REFINE_SET,
                     path: str | None = None) -> DataFrame:
     """Store a model's centres, load them in a new session, return what was loaded."""

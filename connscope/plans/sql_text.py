@@ -137,3 +137,63 @@ assigned AS (
     SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY sq_distance, cluster) AS rn
     FROM distances) WHERE rn = 1
 )"""
+
+
+def _distance_sql(a: str, b: str) -> str:
+    return (f"list_sum(list_transform(range(1, len({a}) + 1), "
+            f"lambda j: ({a}[j] - {b}[j]) * ({a}[j] - {b}[j])))")
+
+
+def lloyd_ctes(start_sql: str, prefix: str, max_iter: int = 10, tol: float = 1e-4,
+               dims: int = len(FEATURE_FIELDS)) -> str:
+    """CTEs for Lloyd iterations over ``points`` from the centres ``start_sql``
+    (cluster, center), unrolled ``max_iter`` times.
+
+    ``<prefix>a<i>`` assigns points to the centres after i moves (ties to the
+    lowest cluster), ``<prefix>c<i>`` holds those centres, ``<prefix>moves``
+    the largest move of each iteration, ``<prefix>stop`` the iteration after
+    which the loop ends (the first move within ``tol``, else ``max_iter``).
+    """
+    p = prefix
+    parts = [f"{p}c0 AS ({start_sql})"]
+    for i in range(max_iter + 1):
+        dist = _distance_sql("pt.features", "c.center")
+        parts.append(f"""{p}a{i} AS (
+  SELECT line_id, cluster, sq FROM (
+    SELECT pt.line_id, c.cluster, {dist} AS sq,
+           row_number() OVER (PARTITION BY pt.line_id ORDER BY {dist}, c.cluster) AS rn
+    FROM points pt, {p}c{i} c) WHERE rn = 1)""")
+        if i == max_iter:
+            break
+        parts.append(f"""{p}s{i} AS (
+  SELECT a.cluster, j, avg(pt.features[j]) AS m
+  FROM {p}a{i} a JOIN points pt ON pt.line_id = a.line_id, range(1, {dims + 1}) t(j)
+  GROUP BY a.cluster, j)""")
+        parts.append(f"""{p}c{i + 1} AS (
+  SELECT c.cluster, coalesce((SELECT list(m ORDER BY j) FROM {p}s{i} s WHERE s.cluster = c.cluster),
+                             c.center) AS center
+  FROM {p}c{i} c)""")
+        parts.append(f"""{p}m{i + 1} AS (
+  SELECT {i + 1} AS it, max(sqrt({_distance_sql("n.center", "o.center")})) AS moved
+  FROM {p}c{i + 1} n JOIN {p}c{i} o ON o.cluster = n.cluster)""")
+    moves = " UNION ALL ".join(f"SELECT * FROM {p}m{i}" for i in range(1, max_iter + 1))
+    parts.append(f"{p}moves AS ({moves})")
+    parts.append(f"{p}stop AS (SELECT coalesce(min(it) FILTER (WHERE moved <= {tol}), {max_iter}) AS it "
+                 f"FROM {p}moves)")
+    finals = " UNION ALL ".join(
+        f"SELECT {i} AS it, c.cluster, c.center, "
+        f"(SELECT count(*) FROM {p}a{i} a WHERE a.cluster = c.cluster) AS size, "
+        f"(SELECT sum(sq) FROM {p}a{i}) AS wssse FROM {p}c{i} c"
+        for i in range(1, max_iter + 1))
+    parts.append(f"{p}finals AS (SELECT f.* FROM ({finals}) f, {p}stop s WHERE f.it = s.it)")
+    costs = " UNION ALL ".join(
+        f"SELECT {i} AS iteration, sum(sq) AS wssse FROM {p}a{i}" for i in range(max_iter + 1))
+    parts.append(f"{p}costs AS ({costs})")
+    return ",\n".join(parts)
+
+
+def hash_start_sql(k: int, seed: int = 42) -> str:
+    """The points of the k lines with the smallest md5('<seed>:<line_id>'), numbered in that order."""
+    return (f"SELECT CAST(row_number() OVER (ORDER BY h) - 1 AS INTEGER) AS cluster, features AS center "
+            f"FROM (SELECT md5('{seed}:' || CAST(line_id AS VARCHAR)) AS h, features FROM points "
+            f"ORDER BY h LIMIT {k})")

@@ -12,7 +12,8 @@ MODEL_QUERIES = [
     "assign_clusters", "wssse", "cluster_centers", "cluster_sizes", "cluster_category_crosstab",
     "cluster_purity", "cluster_category_predictions", "category_detection_rates",
     "top_distant_connections", "distance_outlier_alerts", "kmeans_single_mean", "model_save_load",
-    "score_connections",
+    "score_connections", "refine_centroids", "refine_cost_trace", "kmeans_reproducible",
+    "k_sweep_reproducible",
 ]
 LOG_QUERIES = ["late_connections", "host_traffic_features", "service_traffic_features",
                "connection_features_from_log", "host_flood_summary"]
