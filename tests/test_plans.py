@@ -32,3 +32,17 @@ def test_traffic_features_shuffle_three_times(spark, small_dir):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 3, shuffles
     assert plan.count("FileScan parquet") == 1
+
+
+def test_reports_read_only_the_columns_they_need(spark, small_dir):
+    from connscope.operators import clustering, evaluation
+    from connscope.operators.taxonomy import with_category
+    from connscope.plans import models
+
+    points = models.line_points(spark, small_dir).points
+    centres = tables.centre_set(spark, small_dir, 502)
+    crosstab = evaluation.cluster_category_crosstab(
+        with_category(clustering.assign_clusters(points, centres)))
+    scans = [line for line in _plan(crosstab).splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    assert "source" not in scans[0] and "line_id" not in scans[0]
