@@ -83,6 +83,46 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, fresh_dir(df.sparkSession, name))
 
 
+class Scratch:
+    """Intermediate tables of one job, deleted as soon as its result is written.
+
+    Use as a context manager: ``write`` stores an intermediate table and reads
+    it back, ``result`` stores the table that outlives the job.  All of them lie
+    under the session's shared work folder, so a lost executor costs only a
+    re-read.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.job = spark, job
+        self.path = fresh_dir(spark, f"{job}-tmp")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        delete_folder(self.spark, self.path)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete one intermediate table that is no longer needed."""
+        delete_folder(self.spark, f"{self.path}/{name}")
+
+    def result(self, df: DataFrame) -> DataFrame:
+        path = fresh_dir(self.spark, self.job)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made, on whatever file system holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing whatever the path held, and read it back."""
     writer = df.write.mode("overwrite")
