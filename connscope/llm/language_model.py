@@ -58,48 +58,50 @@ def grams_of(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarr
     return grams
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Texts as token numbers, and per order the block's distinct n-grams with their training counts."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, as the numbers of their words in the block's sorted word hashes."""
     for batch in batches:
         for start, stop in text_blocks(batch.column(1), BLOCK_BYTES):
             docs, texts, held = (c.slice(start, stop - start) for c in batch.columns)
-            words, bounds = hash_words(texts)
+            found, bounds = hash_words(texts)
             sizes = np.diff(bounds) + 1
             ends = np.cumsum(sizes)
             tokens = np.full(ends[-1], _END, np.uint64)
             inner = np.ones(len(tokens), bool)
             inner[ends - 1] = False
-            tokens[inner] = words
-            first = np.zeros(len(tokens), bool)
-            first[ends - sizes] = True
-            weight = np.repeat(~held.to_numpy(zero_copy_only=False), sizes)
-            block, known, numbers = uuid.uuid4().hex, [], []
-            for grams in grams_of(tokens, first, order):
-                distinct, number = np.unique(grams, return_inverse=True)
-                known.append((distinct, np.bincount(number, weight, len(distinct)).astype(np.uint32)))
-                numbers.append(number)
+            tokens[inner] = found
+            words, numbers = np.unique(tokens, return_inverse=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array([block]), pa.array([sum(len(g) for g, _ in known)]), pa.array([docs.to_pylist()], pa.list_(pa.int64())),
+                pa.array([uuid.uuid4().hex]), pa.array([len(tokens)]), pa.array([docs.to_pylist()], pa.list_(pa.int64())),
                 pa.array([held.to_pylist()]), pa.array([sizes.tolist()], pa.list_(pa.int64())),
-                pa.array([pack(numbers[0].astype(np.uint32))]),
-                pa.array([[pack(np.diff(g, prepend=np.uint64(0))) for g, _ in known]]),
-                pa.array([[pack(c) for _, c in known]]),
-            ], ["block", "size", "docs", "held", "tokens", "words", "grams", "counts"])
+                pa.array([pack(numbers.astype(np.uint32))]), pa.array([pack(np.diff(words, prepend=np.uint64(0)))]),
+            ], ["block", "size", "docs", "held", "tokens", "numbers", "words"])
+
+
+def _tokens_of(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's word hashes, its tokens as numbers of them, each text's size and the first tokens' marks."""
+    words, numbers = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64), unpack(row["numbers"], np.uint32)
+    sizes = np.array(row["tokens"], np.int64)
+    first = np.zeros(len(numbers), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    return words, numbers, sizes, first
 
 
-def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Cut each block's n-grams into ranges of their hash."""
+def _requests(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams with their training counts there, cut into ranges of their hash."""
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
     for batch in batches:
-        for block, all_grams, all_counts in zip(*(c.to_pylist() for c in batch.columns)):
-            rows = []
-            for order, (grams, counts) in enumerate(zip(all_grams, all_counts), 1):
-                grams, counts = np.cumsum(unpack(grams, np.uint64), dtype=np.uint64), unpack(counts, np.uint32)
-                cuts = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
-                rows += [(block, order, i, pack(np.diff(grams[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+        for row in batch.to_pylist():
+            words, numbers, sizes, first = _tokens_of(row)
+            learned = np.repeat(~np.array(row["held"], bool), sizes)
+            for n, grams in enumerate(grams_of(words[numbers], first, order), 1):
+                distinct, number = np.unique(grams, return_inverse=True)
+                counts = np.bincount(number, learned, len(distinct)).astype(np.uint32)
+                cuts = np.concatenate([[0], np.searchsorted(distinct, edges), [len(distinct)]])
+                parts = [(row["block"], n, i, pack(np.diff(distinct[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
                          for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in zip(*rows)], ["block", "order", "range", "grams", "counts"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in zip(*parts)], ["block", "order", "range", "grams", "counts"])
 
 
 def _count(table: pa.Table) -> pa.Table:
@@ -141,12 +143,8 @@ def _score(block: pa.Table, answers: pa.Table, order: int, prior: float, tokens:
     """Build the part of the automaton that a block's texts can reach, and run them through it."""
     row = block.to_pylist()[0]
     answers = answers.sort_by([("order", "ascending"), ("range", "ascending")])
-    numbers = unpack(row["words"], np.uint32)
-    sizes = np.array(row["tokens"], np.int64)
+    words, numbers, sizes, first = _tokens_of(row)
     ends = np.cumsum(sizes)
-    first = np.zeros(len(numbers), bool)
-    first[ends - sizes] = True
-    words = np.cumsum(unpack(row["grams"][0], np.uint64), dtype=np.uint64)
     totals = {n: [] for n in range(1, order + 1)}
     for n, part in zip(answers["order"].to_pylist(), answers["totals"].to_pylist()):
         totals[n].append(unpack(part, np.int64))
@@ -190,14 +188,13 @@ def score_texts(docs: DataFrame, held_out: Column, *, order: int = ORDER, prior:
     with Scratch(docs.sparkSession, "language-model") as scratch:
         blocks = scratch.write(
             docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), held_out).mapInArrow(
-                lambda it: _blocks(it, order),
-                "block string, size bigint, docs array<bigint>, held array<boolean>, tokens array<bigint>, "
-                "words binary, grams array<binary>, counts array<binary>"), "blocks")
-        grams = blocks.agg(F.sum("size")).first()[0] or 0
+                _blocks, "block string, size bigint, docs array<bigint>, held array<boolean>, tokens array<bigint>, "
+                         "numbers binary, words binary"), "blocks")
+        grams = order * (blocks.agg(F.sum("size")).first()[0] or 0)
         ranges = 1 + grams // RANGE_GRAMS
         answers = scratch.write(
-            blocks.select("block", "grams", "counts")
-            .mapInArrow(lambda it: _requests(it, ranges),
+            blocks.select("block", "held", "tokens", "numbers", "words")
+            .mapInArrow(lambda it: _requests(it, order, ranges),
                         "block string, order bigint, range bigint, grams binary, counts binary")
             .groupBy("order", "range")
             .applyInArrow(_count, "block string, order bigint, range bigint, totals binary, all_tokens bigint, "
@@ -206,6 +203,5 @@ def score_texts(docs: DataFrame, held_out: Column, *, order: int = ORDER, prior:
               .agg(F.sum("n"), F.sum("v")).first())
         tokens, types = of[0] or 0, of[1] or 0
         return scratch.result(
-            blocks.select("block", "docs", "held", "tokens", "words", F.slice("grams", 1, 1).alias("grams"))
-            .groupBy("block").cogroup(answers.select("block", "order", "range", "totals").groupBy("block"))
+            blocks.groupBy("block").cogroup(answers.select("block", "order", "range", "totals").groupBy("block"))
             .applyInArrow(lambda a, b: _score(a, b, order, prior, tokens, types), SCORES))

@@ -42,7 +42,7 @@ class _Powers:
 
     def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = 1 << (n - 1).bit_length()
+            size = n + (1 << 18)
             step = np.full(size, _BASE, np.uint64)
             back = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
             step[0] = back[0] = 1
