@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from connscope.sources.storage import fresh_dir
 
 ARCHIVE_BYTES = 32 << 20  # of records, before compression; a longer record has an archive to itself
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 64 << 10  # at most, and at most a sixteenth of the records
 SAMPLE_BYTES = 4 << 20  # of an archive's records, evenly spaced, that its dictionary is trained on
 _SKIPPABLE = 0x184D2A5D
 _RECORD_ID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-8000-([0-9a-f]{4})-([0-9a-f]{12})")
@@ -62,9 +62,10 @@ def build_record(page_id: int, url: str | None, payload: bytes, original: int |
 
 def build_archive(records: list[bytes]) -> bytes:
     """The dictionary's frame, then one frame per record."""
-    step = 1 + sum(map(len, records)) // SAMPLE_BYTES
+    total = sum(map(len, records))
+    step = 1 + total // SAMPLE_BYTES
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, records[::step], k=256, d=8)
+        trained = zstandard.train_dictionary(min(DICTIONARY_BYTES, max(1024, total // 16)), records[::step], k=256, d=8)
     except zstandard.ZstdError:  # too few or too short records to learn from
         trained = zstandard.ZstdCompressionDict(b"")
     stored = trained.as_bytes()
