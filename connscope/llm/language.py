@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.llm.words import text_blocks, text_bytes
-from connscope.sources.storage import Scratch
+from connscope.sources.storage import Scratch, broadcast_if_small
 
 FEATURES = 1 << 12
 UNKNOWN = "und"
@@ -102,7 +102,7 @@ def fit_languages(labelled: DataFrame, scratch: Scratch, *, centroids: int = 4,
     usable = labelled.where("text is not null and lang is not null")
     counts = usable.groupBy("lang").agg(F.count("*").alias("rows"))
     share = F.lit(float(rows_per_language)) / F.col("rows")
-    chosen = (usable.join(F.broadcast(counts), "lang")
+    chosen = (usable.join(broadcast_if_small(counts), "lang")
               .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text"))
     chosen = scratch.write(chosen, "language-sample")
 
