@@ -1,6 +1,6 @@
 """Command-line entry point for the whole clustering job.
 
-    spark-submit connscope/cli.py -k 10 [--numIterations 10] [--relDifWSSSE 0.01]
+    python -m connscope.cli -k 10 [--numIterations 10] [--relDifWSSSE 0.01]
         [--initMode Parallel|Random] [--kMax K] [--out DIR] [--partFiles] <input> [<input> ...]
 
 An input is a file, a glob, a comma-separated list of them, or a folder (whose
@@ -13,7 +13,6 @@ folder under the session's checkpoint folder).
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 
 INIT_MODES = {"Parallel": "parallel", "Random": "random"}
@@ -32,7 +31,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--out", default=None, help="folder for the job's tables")
     parser.add_argument("--partFiles", action="store_true",
-                        help="the one input is a folder of part-* files (found by itself for local folders)")
+                        help="the one input is a folder of part-* files (else found out from the path)")
     parser.add_argument("inputs", nargs="+", help="files, globs, comma-separated lists or a folder")
     return parser.parse_args(argv)
 
@@ -45,12 +44,13 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from connscope.plans.job import run_job
+    from connscope.sources.storage import is_folder
     from connscope.sources.text import read_line_folder, read_lines
 
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("connscope cluster job").getOrCreate()
     paths = _paths(args.inputs)
-    folder = len(paths) == 1 and (args.partFiles or os.path.isdir(paths[0]))
+    folder = len(paths) == 1 and (args.partFiles or is_folder(spark, paths[0]))
     lines = read_line_folder(spark, paths[0]) if folder else read_lines(spark, paths)
     result = run_job(spark, lines, args.k, max_iter=args.numIterations,
                      threshold=args.relDifWSSSE, init=INIT_MODES[args.initMode],

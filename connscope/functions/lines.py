@@ -46,6 +46,15 @@ def _whole_line_pattern() -> str:
 # path: only lines it rejects are split field by field to find the reason.
 VALID_LINE_PATTERN = _whole_line_pattern()
 
+# Text that a number too large for a double must hold: a three-digit exponent or hundreds of digits.
+MAY_OVERFLOW = r"[eE]\+?0*[1-9][0-9]{2}|[0-9]{300}"
+
+
+def surely_valid(line: Column) -> Column:
+    """Whether a line is valid without a look at its single fields."""
+    return line.rlike(VALID_LINE_PATTERN) & ~line.rlike(MAY_OVERFLOW)
+
+
 REASONS = ("blank", "field_count", "empty_label", "bad_number", "non_finite")
 
 
@@ -81,11 +90,16 @@ def numeric_fields(fields: Column) -> Column:
     return F.concat(F.slice(fields, 1, 1), F.slice(fields, 5, LABEL_POSITION - 4))
 
 
+def is_overflow(text: Column) -> Column:
+    """Whether a checked decimal text is beyond the range of a double."""
+    return F.abs(F.trim(text).try_cast("double")) == float("inf")
+
+
 def number_status(fields: Column) -> Column:
-    """Per numeric field: 0 a number, 1 no number, 2 a non-finite value."""
+    """Per numeric field: 0 a number, 1 no number, 2 a non-finite or overflowing value."""
     return F.transform(
         numeric_fields(fields),
-        lambda x: F.when(is_number_text(x), 0).when(is_non_finite_text(x), 2).otherwise(1))
+        lambda x: F.when(is_number_text(x), F.when(is_overflow(x), 2).otherwise(0)).when(is_non_finite_text(x), 2).otherwise(1))
 
 
 def _numeric_names() -> Column:
@@ -101,7 +115,7 @@ def line_reason(line: Column, fields: Column, status: Column) -> Column:
     label = strip_one_dot(F.get(fields, LABEL_POSITION))
     null = F.lit(None).cast("string")
     return (
-        F.when(line.rlike(VALID_LINE_PATTERN), null)
+        F.when(surely_valid(line), null)
         .when(line == "", F.lit("blank"))
         .when(F.size(fields) != RECORD_WIDTH, F.lit("field_count"))
         .when(label == "", F.lit("empty_label"))

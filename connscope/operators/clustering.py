@@ -230,13 +230,18 @@ def exact_rank_value(df: DataFrame, col: str, rank: int, small: int = 100_000) -
         frac = target / n
         a, b = sub.agg(F.percentile_approx(
             "x", [max(frac - 0.001, 0.0), min(frac + 0.001, 1.0)], 100_000)).first()[0]
-        counts = sub.agg(F.count(F.when(x < a, 1)).alias("lt"),
-                         F.count(F.when(x <= b, 1)).alias("le")).first()
-        lt, le = int(counts["lt"]), int(counts["le"])
-        if target <= lt:  # below a
-            lo, hi = stats["lo"], a
-        elif target <= le:  # within [a, b]
-            lo, hi, below = a, b, below + lt
-        else:  # above b: the bracket starts at the next value over b
-            nxt = sub.where(x > b).agg(F.min("x")).first()[0]
-            lo, hi, below = nxt, stats["hi"], below + le
+        counts = sub.agg(F.count(F.when(x < a, 1)).alias("under_a"), F.count(F.when(x <= a, 1)).alias("to_a"),
+                         F.count(F.when(x < b, 1)).alias("under_b"), F.count(F.when(x <= b, 1)).alias("to_b"),
+                         F.max(F.when(x < a, x)).alias("before_a"), F.min(F.when(x > a, x)).alias("after_a"),
+                         F.max(F.when(x < b, x)).alias("before_b"), F.min(F.when(x > b, x)).alias("after_b")).first()
+        # a and b are values themselves: the target is one of them, or lies strictly beside them
+        if target <= counts["under_a"]:
+            lo, hi = stats["lo"], counts["before_a"]
+        elif target <= counts["to_a"]:
+            return float(a)
+        elif target <= counts["under_b"]:
+            lo, hi, below = counts["after_a"], counts["before_b"], below + int(counts["to_a"])
+        elif target <= counts["to_b"]:
+            return float(b)
+        else:
+            lo, hi, below = counts["after_b"], stats["hi"], below + int(counts["to_b"])

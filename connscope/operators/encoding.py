@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connscope.layout import DICTIONARY_COLUMNS
-from connscope.sources.storage import MAX_BROADCAST_ROWS
+from connscope.sources.storage import fits_broadcast
 
 
 def category_pairs(records: DataFrame, columns: Sequence[str] = DICTIONARY_COLUMNS) -> DataFrame:
@@ -107,15 +107,14 @@ def encode_columns(
     dictionary: DataFrame,
     columns: Sequence[str],
     suffix: str = "_code",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``<column><suffix>``: the code of each value, null when it has none.
 
     One left equi-join per column.  When the dictionary is small (it is
-    counted first) each join is a map-side broadcast hash join, so the
+    measured first) each join is a map-side broadcast hash join, so the
     records are never shuffled; otherwise Spark picks a shuffle join.
     """
-    small = dictionary.count() <= max_broadcast_rows
+    small = fits_broadcast(dictionary)
     out = records
     for c in columns:
         lookup = dictionary.where(F.col("column_name") == c).select(

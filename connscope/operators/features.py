@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from connscope.layout import CATEGORICAL_FIELDS, DICTIONARY_COLUMNS, FEATURE_FIELDS
 from connscope.operators.encoding import build_dictionary, encode_columns
-from connscope.sources.storage import materialize
+from connscope.sources.storage import materialize, spread
 
 
 def assemble_features(records: DataFrame, feature_cols: Sequence[str],
@@ -54,14 +54,9 @@ class PointSet:
         then read only once per fit and once per cost pass.
 
         Iterative passes run one task per cached partition, so a small input
-        that arrived in fewer partitions than the cluster has cores is spread
-        out first; a large input already has far more and is left alone.
+        in a few partitions is dealt out anew first.
         """
-        pts = self.points
-        cores = pts.sparkSession.sparkContext.defaultParallelism
-        if pts.rdd.getNumPartitions() < cores:
-            pts = pts.repartition(cores)
-        return PointSet(pts.persist(level), self.dictionary)
+        return PointSet(spread(self.points).persist(level), self.dictionary)
 
     def unpersist(self) -> None:
         self.points.unpersist()

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connscope.functions.lines import (
-    VALID_LINE_PATTERN,
     failing_column,
     line_reason,
     number_status,
     number_value,
     split_fields,
     strip_one_dot,
+    surely_valid,
 )
 from connscope.layout import (
     LABEL_POSITION,
@@ -42,7 +42,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     fields = F.col(FIELDS)
-    suspect = (~line.rlike(VALID_LINE_PATTERN)) & (F.size(fields) == RECORD_WIDTH)
+    suspect = (~surely_valid(line)) & (F.size(fields) == RECORD_WIDTH)
     return (
         lines
         .withColumn(FIELDS, split_fields(line))

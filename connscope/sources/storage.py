@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A side of a join is broadcast only when its row count is at most this.
-MAX_BROADCAST_ROWS = 1_000_000
+# A side of a join is broadcast only when it holds at most this many bytes.
+MAX_BROADCAST_BYTES = 32 << 20
+
+# An input in fewer splits than this is a few gigabytes at most, so dealing it out anew is cheap.
+FEW_PARTITIONS = 16
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -49,29 +52,39 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after counting that it is small.
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` holds at most ``max_bytes``, measured value by value."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    return (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after measuring that it is small.
 
     Beyond the bound the join falls back to Spark's own choice (a shuffle
     join), so a side that grows with the data never floods executor memory.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions (default:
-    the cluster's cores) when it arrived in fewer, as a few large files or
-    row groups do.  An input with enough partitions is returned untouched,
-    so large inputs are never shuffled here.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out anew an input that came in a few splits, as one small file does.
+
+    The bound does not depend on the cluster, so larger inputs are never
+    shuffled here, however many cores there are.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+    if df.rdd.getNumPartitions() < FEW_PARTITIONS:
+        return df.repartition(FEW_PARTITIONS)
     return df
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on whatever file system it names, is a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the work folder and read it back.
 

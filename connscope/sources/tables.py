@@ -18,12 +18,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def conn_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines: (line_id, source, line), spread over the cores when few files hold them."""
+    """Raw lines: (line_id, source, line)."""
     return spread(read_table(spark, folder, "conn_lines").select("line_id", "source", "line"))
 
 
 def conn_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensor log, spread over the cores when few files hold it."""
+    """The sensor log."""
     return spread(read_table(spark, folder, "conn_log"))
 
 

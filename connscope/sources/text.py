@@ -10,6 +10,7 @@ the line; empty lines are rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,15 @@ COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
 
 
 def _source(root: str | None) -> Column:
-    """The file's path relative to ``root`` (else the full path), minus a
-    compression suffix."""
-    path = F.col("_metadata.file_path")
+    """The file's path as written, relative to ``root`` if given, minus a compression suffix.
+
+    Spark reports paths as URIs, in which a space is ``%20``.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if root is not None:
-        marker = root.rstrip("/").split("://", 1)[-1] + "/"
+        marker = F.lit(re.sub("^[a-z0-9]+:/*(?=/)", "", root.rstrip("/")) + "/")
         at = F.instr(path, marker)
-        path = F.when(at > 0, F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, "
-                                     f"'{marker}') + {len(marker)})")).otherwise(path)
+        path = F.when(at > 0, F.substr(path, at + F.length(marker))).otherwise(path)
     return F.regexp_replace(path, COMPRESSION_SUFFIX, "")
 
 

@@ -1,9 +1,9 @@
 """Streaming jobs over the connection log as deliveries arrive.
 
-Deliveries arrive in ``received_at`` order.  A connection's first delivery
-is kept with Structured Streaming's watermarked deduplication: the state
-store remembers each conn_id for ``redelivery_window`` past the watermark
-and the checkpoint carries that state across restarts.  A connection whose
+Deliveries arrive in ``received_at`` order.  Only a connection's first delivery
+counts, however much later a repeat comes: each batch keeps the earliest copy it
+holds and drops connections that earlier batches have seen.  Copies share their
+start time, so only the hours that a batch touches are looked up.  A connection whose
 first delivery came more than ``lateness`` after it started is late: it goes
 to a side table and into no window or count.
 
@@ -23,6 +23,9 @@ from connscope.operators.traffic import HOST_FEATURES, SERVICE_FEATURES, traffic
 from connscope.streaming.sinks import read_batches, write_batch
 
 
+HOUR_US = 3_600_000_000
+
+
 def log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
     """New Parquet files of connection-log rows in ``folder`` as a stream."""
     return (
@@ -32,12 +35,20 @@ def log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
     )
 
 
-def first_deliveries(stream: DataFrame, redelivery_window: str = "6 hours") -> DataFrame:
-    """Each conn_id's first delivery; repeats within the window are dropped."""
-    return (
-        stream.withWatermark("received_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["conn_id"])
-    )
+def first_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """The connections of a batch that no earlier one held, each as first delivered."""
+    others = [c for c in batch.columns if c not in ("conn_id", "received_at")]
+    first = batch.groupBy("conn_id").agg(F.min(F.struct("received_at", *others)).alias("row")).select(
+        "conn_id", "row.*").withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US))
+    span = first.agg(F.min("hour"), F.max("hour")).first()
+    seen = read_batches(batch.sparkSession, f"{out_dir}/seen", "conn_id bigint, hour bigint", keep_batch=True)
+    seen = seen.where((F.col("batch_id") < batch_id) & F.col("hour").between(span[0], span[1]))
+    return first.join(seen.select("conn_id"), "conn_id", "left_anti")
+
+
+def remember(fresh: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Note a batch's new connections.  A replay of the batch replaces its note."""
+    write_batch(fresh.select("conn_id", "hour"), f"{out_dir}/seen", batch_id, partition_by=["hour"])
 
 
 def _lag_us() -> F.Column:
@@ -51,9 +62,6 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-HOUR_US = 3_600_000_000
-
-
 def _utc_hour_start(ts: str) -> F.Column:
     """The start of the UTC hour holding ``ts``, whatever the session time zone."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / HOUR_US) * HOUR_US)
@@ -63,21 +71,23 @@ def _utc_hour_start(ts: str) -> F.Column:
 
 def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: int) -> None:
     """Partial counts of one batch's on-time connections per (hour, category)."""
-    on_time = batch.where(_lag_us() <= lateness_us)
-    partial = on_time.groupBy(
-        _utc_hour_start("ts").alias("window_start"),
-        attack_category(F.col("label")).alias("category"),
-    ).agg(F.count(F.lit(1)).alias("connections"))
-    write_batch(partial, f"{out_dir}/partial_counts", batch_id)
+    fresh = first_deliveries(batch, batch_id, out_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        remember(fresh, batch_id, out_dir)
+        partial = fresh.where(_lag_us() <= lateness_us).groupBy(
+            _utc_hour_start("ts").alias("window_start"),
+            attack_category(F.col("label")).alias("category"),
+        ).agg(F.count(F.lit(1)).alias("connections"))
+        write_batch(partial, f"{out_dir}/partial_counts", batch_id)
+    finally:
+        fresh.unpersist()
 
 
 def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str,
-                        lateness_seconds: float = 3600.0, redelivery_window: str = "6 hours",
+                        lateness_seconds: float = 3600.0,
                         available_now: bool = True) -> StreamingQuery:
     lateness_us = int(lateness_seconds * 1_000_000)
-    deduped = first_deliveries(stream.select("conn_id", "ts", "received_at", "label"),
-                               redelivery_window)
-    return _run(deduped, lambda df, bid: hourly_batch(df, bid, out_dir, lateness_us),
+    return _run(stream.select("conn_id", "ts", "received_at", "label"), lambda df, bid: hourly_batch(df, bid, out_dir, lateness_us),
                 checkpoint, available_now)
 
 
@@ -106,13 +116,13 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
     only the stored hours that can hold their windows.
     """
     spark = batch.sparkSession
-    conns = batch.select(*_CONN_COLS).persist(StorageLevel.MEMORY_AND_DISK)
+    conns = first_deliveries(batch.select(*_CONN_COLS), batch_id, out_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        remember(conns, batch_id, out_dir)
         late = conns.where(_lag_us() > lateness_us)
         on_time = conns.where(_lag_us() <= lateness_us)
-        write_batch(late.withColumn("lag_seconds", _lag_us() / 1_000_000), f"{out_dir}/late", batch_id)
-        write_batch(on_time.withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US)),
-                    f"{out_dir}/connections", batch_id, partition_by=["hour"])
+        write_batch(late.drop("hour").withColumn("lag_seconds", _lag_us() / 1_000_000), f"{out_dir}/late", batch_id)
+        write_batch(on_time, f"{out_dir}/connections", batch_id, partition_by=["hour"])
         batch_max = conns.agg(F.max(F.unix_micros("received_at"))).first()[0]
     finally:
         conns.unpersist()
@@ -149,11 +159,9 @@ def _finalise(spark: SparkSession, out_dir: str, batch_id: int, final_from: int
 
 def start_traffic_features(stream: DataFrame, out_dir: str, checkpoint: str,
                            lateness_seconds: float = 3600.0, window_seconds: float = 2.0,
-                           redelivery_window: str = "6 hours",
                            available_now: bool = True) -> StreamingQuery:
     lateness_us = int(lateness_seconds * 1_000_000)
-    deduped = first_deliveries(stream.select(*_CONN_COLS), redelivery_window)
-    return _run(deduped, lambda df, bid: traffic_batch(df, bid, out_dir, lateness_us, window_seconds),
+    return _run(stream.select(*_CONN_COLS), lambda df, bid: traffic_batch(df, bid, out_dir, lateness_us, window_seconds),
                 checkpoint, available_now)
 
 
@@ -171,7 +179,8 @@ def stream_features(spark: SparkSession, out_dir: str) -> DataFrame:
               "srv_rerror_rate double, srv_diff_host_rate double")
     main = read_batches(spark, f"{out_dir}/features", schema).select(*cols)
     flushed = read_batches(spark, f"{out_dir}/features_flushed", schema).select(*cols)
-    return main.unionByName(flushed)
+    # a stream that went on after a flush has worked out those connections again, with their whole windows
+    return main.unionByName(flushed.join(main.select("conn_id"), "conn_id", "left_anti"))
 
 
 def late_side_table(spark: SparkSession, out_dir: str) -> DataFrame:

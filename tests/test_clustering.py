@@ -107,3 +107,8 @@ def test_nearest_kernel_matches_exact_differences():
     exact = squared_distances(x, c)
     assert (idx == exact.argmin(axis=1)).all()
     assert np.array_equal(dist, exact[np.arange(len(x)), idx])
+
+
+def test_rank_at_the_border_of_two_heavily_repeated_values(spark):
+    values = spark.range(6000).selectExpr("IF(id < 3000, 1.0D, 2.0D) AS x")
+    assert [clustering.exact_rank_value(values, "x", rank, small=100) for rank in (1, 3000, 3001, 6000)] == [1.0, 1.0, 2.0, 2.0]

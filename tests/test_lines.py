@@ -9,6 +9,7 @@ from compare import assert_same
 from connscope.layout import NUMERIC_FIELDS, RECORD_FIELDS
 from connscope.plans import lines
 from connscope.sources import records as rec
+from made_up import record_line
 
 LINE_QUERIES = [
     "parse_records", "normalize_label", "select_features", "cast_numeric", "assemble_vectors",
@@ -29,8 +30,7 @@ def test_line_query_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(lines, name)(spark, odd_dir), odd_dir, getattr(lines, name.upper() + "_SQL"))
 
 
-GOOD = ("0,tcp,http,SF,239,486,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,8,8,0.00,0.00,0.00,0.00,"
-        "1.00,0.00,0.00,9,9,1.00,0.00,0.11,0.00,0.00,0.00,0.00,0.00,normal.")
+GOOD = record_line()
 
 
 def _with(field: int, value: str) -> str:
@@ -48,6 +48,8 @@ CASES = [
     (_with(1, "TCP"), None, None),
     (_with(4, " 239 "), None, None),
     (_with(5, "1e3"), None, None),
+    (_with(5, "1e300"), None, None),
+    (_with(5, "1e999"), "non_finite", "dst_bytes"),
     (_with(5, "-.5E+2"), None, None),
     ("", "blank", None),
     (",".join(GOOD.split(",")[:41]), "field_count", None),
@@ -60,7 +62,7 @@ CASES = [
     (_with(0, "NaN"), "non_finite", "duration"),
     (_with(30, "-Infinity"), "non_finite", "srv_diff_host_rate"),
     (_with(8, "inf"), "non_finite", "urgent"),
-    (_with(0, "nan").replace(",1.00,0.00,0.00,9", ",1.00,0.00,x,9"), "bad_number", "srv_diff_host_rate"),
+    (record_line(duration="nan", srv_diff_host_rate="x"), "bad_number", "srv_diff_host_rate"),
     (_with(2, "  "), None, None),
     ("   ", "field_count", None),
 ]
@@ -74,7 +76,7 @@ def test_line_checks(spark):
 
 
 def test_typed_records_values(spark):
-    df = spark.createDataFrame([(1, _with(4, " 239 ").replace(",486,", ",1e3,")), (2, _with(41, "smurf.."))],
+    df = spark.createDataFrame([(1, record_line(src_bytes=" 239 ", dst_bytes="1e3")), (2, _with(41, "smurf.."))],
                                "line_id long, line string")
     rows = {r["line_id"]: r for r in rec.typed_records(df).collect()}
     assert rows[1]["src_bytes"] == 239.0 and rows[1]["dst_bytes"] == 1000.0

@@ -26,3 +26,10 @@ def test_list_of_paths(spark, tmp_path):
     b.write_text("3\n")
     rows = read_lines(spark, [str(a), str(b)], root=str(tmp_path)).collect()
     assert sorted((r["source"], r["line"]) for r in rows) == [("a.txt", "1"), ("a.txt", "2"), ("b.txt", "3")]
+
+
+def test_file_names_come_back_as_written(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "part-0 x+%41").write_text("one\n")
+    for folder in (str(tmp_path), tmp_path.as_uri()):
+        assert [r["source"] for r in read_line_folder(spark, folder).collect()] == ["a b/part-0 x+%41"]
