@@ -116,10 +116,13 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> Da
     rows = pages.where("page_id is not null").select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    shared = rows.where(F.length("payload") >= least_bytes).groupBy("digest").agg(
+    # 128 bits tell payloads apart here: far cheaper than the SHA-1 that their records carry
+    same = ["size", "hash", "other_hash"]
+    rows = (rows.withColumn("size", F.length("payload")).withColumn("hash", F.xxhash64("payload"))
+            .withColumn("other_hash", F.xxhash64(F.lit("other"), "payload")))
+    shared = rows.where(F.col("size") >= least_bytes).groupBy(same).agg(
         F.max("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    rows = rows.join(shared.select("digest", "original"), "digest", "left").select(
+    rows = rows.join(shared.select(*same, "original"), same, "left").select(
         "page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("original"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
