@@ -115,10 +115,10 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> Da
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.where("page_id is not null").select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
+        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     # 128 bits tell payloads apart here: far cheaper than the SHA-1 that their records carry
     same = ["size", "hash", "other_hash"]
-    rows = (rows.withColumn("size", F.length("payload")).withColumn("hash", F.xxhash64("payload"))
+    rows = (rows.withColumn("size", F.octet_length("payload")).withColumn("hash", F.xxhash64("payload"))
             .withColumn("other_hash", F.xxhash64(F.lit("other"), "payload")))
     shared = rows.where(F.col("size") >= least_bytes).groupBy(same).agg(
         F.max("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
@@ -131,6 +131,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> Da
 
         held, size = [], 0
         for batch in batches:
+            batch = batch.set_column(2, "payload", batch.column(2).cast(pa.binary()))
             for values in zip(*batch.columns):
                 record = build_record(*(v.as_py() for v in values), date)
                 if held and size + len(record) > ARCHIVE_BYTES:
