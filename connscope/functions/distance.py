@@ -5,9 +5,8 @@ k centres.  Written as Spark expressions that is k * d terms with the centres
 as literals: past a few hundred terms the generated method outgrows the JVM's
 64 KB limit and Spark falls back to interpreted evaluation, and every new set
 of centres (each Lloyd step) recompiles.  Higher-order array functions avoid
-that but are interpreted per element.  A pandas UDF receives a batch of
-points through Arrow and computes all distances with numpy, which measured
-about 25 times faster than the higher-order form at k = 23, d = 41.
+that but are interpreted per element.  An Arrow function receives a batch of
+points as one flat buffer of doubles and computes all distances with numpy.
 
 The centres travel inside the function's closure (k * d doubles), so no
 per-row Python runs and nothing but the batch crosses the boundary.
@@ -15,10 +14,11 @@ per-row Python runs and nothing but the batch crosses the boundary.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,22 +59,29 @@ def nearest(points: np.ndarray, centres: np.ndarray, rel: float = 1e-7) -> tuple
     return idx, np.einsum("ij,ij->i", diff, diff)
 
 
-def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """A struct (cluster, sq_distance) per row: nearest centre, ties to the lowest."""
+def point_table(column: pa.Array, dims: int) -> np.ndarray:
+    """A batch of coordinate lists as an (n, dims) table over the batch's own buffer."""
+    if len(column) and (column.null_count or pc.any(pc.not_equal(pc.list_value_length(column), dims)).as_py()):
+        raise ValueError(f"a point does not have the {dims} coordinates of the centres")
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), dims)
+
+
+def _centre_table(centres: Sequence[Sequence[float]]) -> np.ndarray:
     table = np.asarray(centres, dtype=np.float64)
     if table.ndim != 2 or table.shape[0] == 0:
         raise ValueError("centres must be a non-empty k x d table")
+    return table
 
-    @F.pandas_udf(NEAREST_SCHEMA)
-    def _nearest(batch: pd.Series) -> pd.DataFrame:
-        if len(batch) == 0:
-            return pd.DataFrame({"cluster": pd.Series([], dtype=np.int32),
-                                 "sq_distance": pd.Series([], dtype=np.float64)})
-        pts = np.stack(batch.to_numpy()).astype(np.float64, copy=False)
-        if pts.shape[1] != table.shape[1]:
-            raise ValueError(f"points have {pts.shape[1]} coordinates, centres {table.shape[1]}")
-        idx, dist = nearest(pts, table)
-        return pd.DataFrame({"cluster": idx.astype(np.int32), "sq_distance": dist})
+
+def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
+    """A struct (cluster, sq_distance) per row: nearest centre, ties to the lowest."""
+    table = _centre_table(centres)
+
+    @F.arrow_udf(NEAREST_SCHEMA)
+    def _nearest(batch: pa.Array) -> pa.Array:
+        idx, dist = nearest(point_table(batch, table.shape[1]), table)
+        return pa.StructArray.from_arrays(
+            [pa.array(idx.astype(np.int32)), pa.array(dist)], names=["cluster", "sq_distance"])
 
     return _nearest(features)
 
@@ -82,21 +89,19 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
 CLUSTER_SUMS_SCHEMA = "cluster int, n long, cost double, sums array<double>"
 
 
-def cluster_sums(centres: Sequence[Sequence[float]], features_col: str = "features"):
-    """A ``mapInPandas`` function: per task, each cluster's point count, cost
-    and coordinate sums, as k rows.  One Lloyd step needs only these, so a
-    task ships k rows however many points it holds."""
-    table = np.asarray(centres, dtype=np.float64)
+def cluster_sums(centres: Sequence[Sequence[float]]):
+    """A ``mapInArrow`` function over a column of points: per task, each
+    cluster's point count, cost and coordinate sums, as k rows.  One Lloyd step
+    needs only these, so a task ships k rows however many points it holds."""
+    table = _centre_table(centres)
     k, d = table.shape
 
     def run(batches):
         sums = np.zeros((k, d))
         counts = np.zeros(k, dtype=np.int64)
         costs = np.zeros(k)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pts = np.stack(pdf[features_col].to_numpy()).astype(np.float64, copy=False)
+        for batch in batches:
+            pts = point_table(batch.column(0), d)
             idx, dist = nearest(pts, table)
             # Per-cluster sums as a one-hot (k x n) product: a BLAS call, about
             # three times faster than scattered adds.
@@ -105,7 +110,30 @@ def cluster_sums(centres: Sequence[Sequence[float]], features_col: str = "featur
             sums += onehot @ pts
             counts += np.bincount(idx, minlength=k)
             costs += np.bincount(idx, weights=dist, minlength=k)
-        yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "n": counts,
-                            "cost": costs, "sums": list(sums)})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(k, dtype=np.int32)), pa.array(counts), pa.array(costs), pa.array(sums.tolist())],
+            names=["cluster", "n", "cost", "sums"])
+
+    return run
+
+
+MODEL_COSTS_SCHEMA = "set_id long, points long, wssse double"
+
+
+def model_costs(models: Mapping[int, Sequence[Sequence[float]]]):
+    """A ``mapInArrow`` function over a column of points: per task and model,
+    the points seen and their cost, so many models share one pass."""
+    tables = {set_id: _centre_table(centres) for set_id, centres in models.items()}
+
+    def run(batches):
+        points, costs = 0, dict.fromkeys(tables, 0.0)
+        for batch in batches:
+            points += batch.num_rows
+            for set_id, table in tables.items():
+                costs[set_id] += float(nearest(point_table(batch.column(0), table.shape[1]), table)[1].sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(costs), pa.int64()), pa.array([points] * len(costs), pa.int64()),
+             pa.array(list(costs.values()), pa.float64())],
+            names=["set_id", "points", "wssse"])
 
     return run

@@ -102,6 +102,12 @@ def number_status(fields: Column) -> Column:
         lambda x: F.when(is_number_text(x), F.when(is_overflow(x), 2).otherwise(0)).when(is_non_finite_text(x), 2).otherwise(1))
 
 
+def valid_line(line: Column) -> Column:
+    """Whether a line is valid.  Fields are looked at only where a number may be beyond a double."""
+    overflows = F.exists(numeric_fields(split_fields(line)), is_overflow)
+    return line.rlike(VALID_LINE_PATTERN) & (~line.rlike(MAY_OVERFLOW) | ~overflows)
+
+
 def _numeric_names() -> Column:
     return F.array(*[F.lit(RECORD_FIELDS[i]) for i in NUMERIC_POSITIONS])
 

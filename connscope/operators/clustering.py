@@ -78,8 +78,7 @@ def cluster_stats(points: DataFrame, centres: Centres, features_col: str = "feat
     """One pass: each task assigns its points and returns per-cluster partial
     sums (k rows), which one small aggregate combines."""
     k, d = len(centres), len(centres[0])
-    partials = points.select(features_col).mapInPandas(
-        cluster_sums(centres, features_col), CLUSTER_SUMS_SCHEMA)
+    partials = points.select(features_col).mapInArrow(cluster_sums(centres), CLUSTER_SUMS_SCHEMA)
     rows = (
         partials.groupBy("cluster")
         .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),

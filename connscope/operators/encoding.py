@@ -13,8 +13,10 @@ aggregate, so each task ships at most one row per distinct pair.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from connscope.layout import DICTIONARY_COLUMNS
@@ -125,6 +127,24 @@ def encode_columns(
     return out
 
 
+def all_coded(columns: Sequence[str], suffix: str = "_code") -> Column:
+    """Whether every one of ``columns`` got a code from ``encode_columns``."""
+    return reduce(and_, [F.col(f"{c}{suffix}").isNotNull() for c in columns])
+
+
+def missing_codes(coded: DataFrame, columns: Sequence[str], id_col: str = "line_id",
+                  suffix: str = "_code") -> DataFrame:
+    """Each value without a code after ``encode_columns``: (id, column_name, value).  No shuffle."""
+    misses = F.array(*[
+        F.when(F.col(f"{c}{suffix}").isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c in columns])
+    return (
+        coded.where(~all_coded(columns, suffix))
+        .select(id_col, F.explode(misses).alias("miss")).where(F.col("miss").isNotNull())
+        .select(id_col, "miss.column_name", "miss.value")
+    )
+
+
 def code_book_drift(records: DataFrame, code_book: DataFrame,
                     columns: Sequence[str] = DICTIONARY_COLUMNS) -> DataFrame:
     """Values the book lacks ('unseen', with their line counts) and book values

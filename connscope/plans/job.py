@@ -5,8 +5,10 @@
    valid ones to a typed record table that every later pass reads.
 3. Build the value-to-code dictionaries over the valid lines and report them.
 4. Encode and assemble the points, persist them and count them.
-5. Sweep k from ``k_start`` until the clustering cost levels off; store the
-   point count and the sweep report as tables.
+5. Sweep k from ``k_start`` until the clustering cost levels off; store every
+   fitted model, the point count and the sweep report as tables.
+
+``score_with_job`` scores later lines with any of the stored models.
 
 Only dictionaries, counts, centres and costs reach the driver.
 """
@@ -19,17 +21,23 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from connscope.operators.clustering import Centres, ClusterStats
 from connscope.operators.encoding import dictionary_listing
 from connscope.operators.features import connection_points
-from connscope.plans.fits import sweep_points
 from connscope.operators.sweep import SweepResult
+from connscope.plans.fits import sweep_points
+from connscope.plans.models import score_lines
 from connscope.sources import records as rec
 from connscope.sources import storage, tables
 from connscope.sources.text import read_line_folder, read_lines
 
 log = logging.getLogger(__name__)
 
+# One row per centre of every fit; ``points`` lie nearest to it.
+MODELS_SCHEMA = "k int, wssse double, cluster int, center array<double>, points bigint"
+
 
 @dataclass
 class JobResult:
@@ -37,6 +45,7 @@ class JobResult:
     report: DataFrame
     dictionaries: DataFrame
     quarantine: DataFrame
+    models: DataFrame
     points: int
     out_dir: str
 
@@ -47,21 +56,40 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     """Run the job on a DataFrame of lines (a ``line`` column; ``source`` and
     ``line_id`` ride along when present)."""
     out = out_dir or storage.fresh_dir(spark, "cluster-job")
-    checked = storage.write_table(rec.checked_records(lines), f"{out}/checked")
-    quarantine = storage.write_table(rec.quarantine_of_checked(checked), f"{out}/quarantine")
-    records = rec.records_of_checked(checked)
-    keep = [c for c in ("line_id", "source") if c in lines.columns]
-    ps = connection_points(records, keep=keep).persist(StorageLevel.DISK_ONLY)
-    try:
-        listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
-        n = ps.points.count()
-        log.info("%d valid points", n)
-        sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, n=n)
-    finally:
-        ps.unpersist()
+    storage.write_table(spark.createDataFrame([], MODELS_SCHEMA), f"{out}/models")
+
+    def keep_model(k: int, centres: Centres, stats: ClusterStats) -> None:
+        rows = [(k, stats.cost, j, centre, stats.counts[j]) for j, centre in enumerate(centres)]
+        spark.createDataFrame(rows, MODELS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/models")
+
+    with storage.Scratch(spark, "cluster-job") as scratch:
+        checked = scratch.write(rec.checked_records(lines), "checked")
+        quarantine = storage.write_table(rec.quarantine_of_checked(checked), f"{out}/quarantine")
+        ps = connection_points(rec.records_of_checked(checked), keep=()).persist(StorageLevel.DISK_ONLY)
+        try:
+            listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
+            n = ps.points.count()
+            log.info("%d valid points", n)
+            sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, n=n, keep=keep_model)
+        finally:
+            ps.unpersist()
     spark.createDataFrame([(n,)], "points bigint").write.mode("overwrite").parquet(f"{out}/point_count")
     report = storage.write_table(sweep.report(spark), f"{out}/sweep")
-    return JobResult(sweep, report, listing, quarantine, n, out)
+    models = spark.read.schema(MODELS_SCHEMA).parquet(f"{out}/models")
+    return JobResult(sweep, report, listing, quarantine, models, n, out)
+
+
+def score_with_job(lines: DataFrame, job_dir: str, k: int) -> tuple[DataFrame, DataFrame]:
+    """Score later lines with one model of a finished job and that job's dictionaries.
+
+    Returns (scores, set-asides): each line's nearest centre and squared
+    distance, and the values that the dictionaries lack.
+    """
+    read = lines.sparkSession.read
+    centres = read.parquet(f"{job_dir}/models").where(F.col("k") == k).orderBy("cluster").collect()
+    if not centres:
+        raise ValueError(f"the job under {job_dir} stored no model with k = {k}")
+    return score_lines(lines, read.parquet(f"{job_dir}/dictionaries"), [list(r["center"]) for r in centres])
 
 
 def run_job_on_files(spark: SparkSession, paths: str | Sequence[str], k_start: int,
@@ -79,3 +107,8 @@ def run_job_on_files(spark: SparkSession, paths: str | Sequence[str], k_start: i
 def cluster_connections(spark: SparkSession, folder: str, k_start: int = 10) -> DataFrame:
     """The job on the stored ``conn_lines`` table: (k, wssse, fit_seconds) per fit."""
     return run_job(spark, tables.conn_lines(spark, folder), k_start).report
+
+
+def sweep_models(spark: SparkSession, folder: str, k_start: int = 10) -> DataFrame:
+    """The job on the stored ``conn_lines`` table, returning every fitted model, one row per centre."""
+    return run_job(spark, tables.conn_lines(spark, folder), k_start).models

@@ -80,8 +80,13 @@ SELECT line_id, """ + ", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(FEATU
 FROM checked_lines WHERE reason IS NULL"""
 
 
-def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines' 38 numeric fields as doubles."""
+def cast_numeric(spark: SparkSession, folder: str, errors_path: str | None = None) -> DataFrame:
+    """Valid lines' 38 numeric fields as doubles.
+
+    The same run writes the lines whose numbers fail, as ``numeric_errors``
+    returns them, to ``errors_path``.
+    """
+    storage.write_table(numeric_errors(spark, folder), errors_path or storage.fresh_dir(spark, "numeric-errors"))
     return _records(spark, folder).select("line_id", *NUMERIC_FIELDS)
 
 
@@ -122,9 +127,10 @@ def ingest_connection_lines(spark: SparkSession, folder: str, out_path: str | No
     """Validate raw lines; write valid ones as typed records and invalid ones to
     a quarantine, each a table that a rerun replaces.  Returns the records."""
     base = out_path or storage.fresh_dir(spark, "ingest")
-    checked = storage.stage(rec.checked_records(_lines(spark, folder)), "checked")
-    storage.write_table(rec.quarantine_of_checked(checked).drop("line"), f"{base}/quarantine")
-    return storage.write_table(rec.records_of_checked(checked), f"{base}/records")
+    with storage.Scratch(spark, "ingest") as scratch:
+        checked = scratch.write(rec.checked_records(_lines(spark, folder)), "checked")
+        storage.write_table(rec.quarantine_of_checked(checked).drop("line"), f"{base}/quarantine")
+        return storage.write_table(rec.records_of_checked(checked), f"{base}/records")
 
 
 INGEST_CONNECTION_LINES_SQL = f"""
@@ -215,30 +221,25 @@ FROM records r
     for c in DICTIONARY_COLUMNS)
 
 
-def encode_with_code_book(spark: SparkSession, folder: str) -> DataFrame:
-    """Codes from the stored code book; a value the book lacks gets a null code."""
-    records = _records(spark, folder)
-    book = tables.code_book(spark, folder)
-    coded = encoding.encode_columns(records, book, list(DICTIONARY_COLUMNS))
+def _book_coded(spark: SparkSession, folder: str) -> DataFrame:
+    return encoding.encode_columns(_records(spark, folder), tables.code_book(spark, folder), list(DICTIONARY_COLUMNS))
+
+
+def encode_with_code_book(spark: SparkSession, folder: str, misses_path: str | None = None) -> DataFrame:
+    """Codes from the stored code book; a value the book lacks gets a null code.
+
+    The same run writes the lines with such values, as ``code_book_misses``
+    returns them, to ``misses_path``.
+    """
+    coded = _book_coded(spark, folder)
+    storage.write_table(encoding.missing_codes(coded, DICTIONARY_COLUMNS),
+                        misses_path or storage.fresh_dir(spark, "code-book-misses"))
     return coded.select("line_id", *[f"{c}_code" for c in DICTIONARY_COLUMNS])
 
 
 def code_book_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines holding a value the code book lacks: (line_id, column_name, value)."""
-    coded = encode_with_code_book(spark, folder)
-    records = _records(spark, folder).select("line_id", *DICTIONARY_COLUMNS)
-    any_null = None
-    for c in DICTIONARY_COLUMNS:
-        test = F.col(f"{c}_code").isNull()
-        any_null = test if any_null is None else any_null | test
-    missing = coded.where(any_null)
-    return (
-        records.join(missing.select("line_id"), "line_id", "left_semi")
-        .unpivot(["line_id"], list(DICTIONARY_COLUMNS), "column_name", "value")
-        .join(storage.broadcast_if_small(tables.code_book(spark, folder)), ["column_name", "value"],
-              "left_anti")
-        .select("line_id", "column_name", "value")
-    )
+    return encoding.missing_codes(_book_coded(spark, folder), DICTIONARY_COLUMNS)
 
 
 CODE_BOOK_MISSES_SQL = f"""

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from connscope.functions.distance import MODEL_COSTS_SCHEMA, model_costs
 from connscope.layout import CATEGORICAL_FIELDS, FEATURE_FIELDS
 from connscope.operators import clustering, evaluation
-from connscope.operators.encoding import encode_columns
+from connscope.operators.encoding import all_coded, encode_columns, missing_codes
 from connscope.operators.features import PointSet, assemble_features, connection_points
 from connscope.operators.sweep import run_sweep, timed
 from connscope.operators.taxonomy import with_category
@@ -36,11 +37,10 @@ REFINE_SET = 503
 def line_points(spark: SparkSession, folder: str) -> PointSet:
     """Valid lines as points, keeping line_id and the label for reports.
 
-    The lines are parsed once into a staged typed-record table; the
-    dictionary pass and the encoding pass both read that table.
+    Two scans of the lines, one for the dictionaries and one for the points,
+    so a report leaves no copy of the data behind.
     """
-    records = storage.stage(rec.typed_records(tables.conn_lines(spark, folder)), "records")
-    return connection_points(records, keep=("line_id", "label"))
+    return connection_points(rec.typed_records(tables.conn_lines(spark, folder)), keep=("line_id", "label"))
 
 
 def _assigned(spark: SparkSession, folder: str, set_id: int) -> tuple[DataFrame, list]:
@@ -332,6 +332,32 @@ SELECT CAST(k AS INTEGER) AS k, c AS wssse FROM (
 K_SWEEP_REPRODUCIBLE_SQL = _sweep_sql()
 
 
+def stored_model_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored model's cost per point on the lines at hand against its cost when stored.
+
+    A drift well above 1 says that traffic has moved away from the model's
+    centres.  All models are costed in one pass over the lines.
+    """
+    stored = tables.read_table(spark, folder, "centre_sets").select("set_id").distinct()
+    centres = {r["set_id"]: tables.centre_set(spark, folder, r["set_id"]) for r in stored.collect()}
+    records = rec.typed_records(tables.conn_lines(spark, folder))
+    points = book_points(records, tables.code_book(spark, folder)).where(all_coded(CATEGORICAL_FIELDS))
+    costs = (
+        points.select("features").mapInArrow(model_costs(centres), MODEL_COSTS_SCHEMA)
+        .groupBy("set_id").agg(F.sum("points").alias("points"), F.sum("wssse").alias("wssse"))
+    )
+    then = tables.read_table(spark, folder, "model_costs").dropDuplicates(["set_id"]).select(
+        "set_id", F.try_divide("wssse", "points").alias("stored_mean_cost"))
+    return (
+        stored.join(costs, "set_id", "left").join(then, "set_id", "left")
+        .select("set_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
+                F.coalesce("wssse", F.lit(0.0)).alias("wssse"), "stored_mean_cost")
+        .withColumn("mean_cost", F.try_divide("wssse", "points"))
+        .select("set_id", "points", "wssse", "mean_cost", "stored_mean_cost",
+                F.try_divide("mean_cost", "stored_mean_cost").alias("drift"))
+    )
+
+
 def model_save_load(spark: SparkSession, folder: str, set_id: int = REFINE_SET,
                     path: str | None = None) -> DataFrame:
     """Store a model's centres, load them in a new session, return what was loaded."""
@@ -352,34 +378,13 @@ def book_points(records: DataFrame, code_book: DataFrame) -> DataFrame:
     return assemble_features(coded, FEATURE_FIELDS, CATEGORICAL_FIELDS)
 
 
-def unscorable(points: DataFrame) -> DataFrame:
-    """Lines whose protocol, service or flag has no code: (line_id, column_name, value)."""
-    missing = None
-    for c in CATEGORICAL_FIELDS:
-        test = F.col(f"{c}_code").isNull()
-        missing = test if missing is None else missing | test
-    return (
-        points.where(missing)
-        .select("line_id", F.explode(F.array(*[
-            F.when(F.col(f"{c}_code").isNull(),
-                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-            for c in CATEGORICAL_FIELDS])).alias("m"))
-        .where(F.col("m").isNotNull())
-        .select("line_id", "m.column_name", "m.value")
-    )
-
-
 def score_lines(lines: DataFrame, code_book: DataFrame, centres: list) -> tuple[DataFrame, DataFrame]:
     """(scores, unscorable) for raw lines against a stored model and code book."""
     records = rec.typed_records(lines)
     points = book_points(records, code_book)
-    complete = None
-    for c in CATEGORICAL_FIELDS:
-        test = F.col(f"{c}_code").isNotNull()
-        complete = test if complete is None else complete & test
-    scores = clustering.assign_clusters(points.where(complete), centres).select(
+    scores = clustering.assign_clusters(points.where(all_coded(CATEGORICAL_FIELDS)), centres).select(
         "line_id", "cluster", "sq_distance")
-    return scores, unscorable(points)
+    return scores, missing_codes(points, CATEGORICAL_FIELDS)
 
 
 def score_connections(spark: SparkSession, folder: str, set_id: int = DEFAULT_SET,
@@ -393,22 +398,36 @@ def score_connections(spark: SparkSession, folder: str, set_id: int = DEFAULT_SE
     return storage.write_table(scores, f"{base}/scores")
 
 
-SCORE_CONNECTIONS_SQL = f"""
-WITH {RECORDS_CTE},
+BOOK_POINTS_CTE = f"""
 book_points AS (
   SELECT r.line_id, [{", ".join(
       f"CAST(b_{n}.code AS DOUBLE)" if n in CATEGORICAL_FIELDS else f"r.{n}" for n in FEATURE_FIELDS)}] AS features
   FROM records r
 """ + "\n".join(
     f"  JOIN code_book b_{c} ON b_{c}.column_name = '{c}' AND b_{c}.value = r.{c}"
-    for c in CATEGORICAL_FIELDS) + f"""
-),
-centres AS (SELECT DISTINCT cluster, center FROM centre_sets WHERE set_id = {DEFAULT_SET}),
-distances AS (
-  SELECT p.line_id, c.cluster,
+    for c in CATEGORICAL_FIELDS) + """
+)"""
+_SQUARED_DISTANCE = """
          list_sum(list_transform(range(1, len(p.features) + 1),
-                  lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i]))) AS sq_distance
-  FROM book_points p, centres c)
+                  lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i])))"""
+
+SCORE_CONNECTIONS_SQL = f"""
+WITH {RECORDS_CTE},{BOOK_POINTS_CTE},
+centres AS (SELECT DISTINCT cluster, center FROM centre_sets WHERE set_id = {DEFAULT_SET}),
+distances AS (SELECT p.line_id, c.cluster, {_SQUARED_DISTANCE} AS sq_distance FROM book_points p, centres c)
 SELECT line_id, cluster, sq_distance FROM (
   SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY sq_distance, cluster) AS rn
   FROM distances) WHERE rn = 1"""
+
+STORED_MODEL_DRIFT_SQL = f"""
+WITH {RECORDS_CTE},{BOOK_POINTS_CTE},
+centres AS (SELECT DISTINCT set_id, cluster, center FROM centre_sets),
+nearest AS (
+  SELECT c.set_id, p.line_id, min({_SQUARED_DISTANCE}) AS sq_distance FROM book_points p, centres c GROUP BY ALL),
+costs AS (
+  SELECT s.set_id, count(n.line_id) AS points, coalesce(sum(n.sq_distance), 0.0) AS wssse
+  FROM (SELECT DISTINCT set_id FROM centre_sets) s LEFT JOIN nearest n ON n.set_id = s.set_id GROUP BY s.set_id)
+SELECT c.set_id, c.points, c.wssse, c.wssse / nullif(c.points, 0) AS mean_cost,
+       m.wssse / nullif(m.points, 0) AS stored_mean_cost,
+       c.wssse / nullif(c.points, 0) / nullif(m.wssse / nullif(m.points, 0), 0) AS drift
+FROM costs c LEFT JOIN model_costs m ON m.set_id = c.set_id"""

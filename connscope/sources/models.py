@@ -22,11 +22,6 @@ class CentreModel:
     def k(self) -> int:
         return len(self.centres)
 
-    @classmethod
-    def from_spark_ml(cls, model, feature_names: list[str] | None = None) -> "CentreModel":
-        """Wrap a fitted ``pyspark.ml.clustering.KMeansModel``."""
-        return cls([list(map(float, c)) for c in model.clusterCenters()], feature_names)
-
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
             [(j, [float(x) for x in c]) for j, c in enumerate(self.centres)],

@@ -7,7 +7,7 @@ narrow transformation: no shuffle, so it fuses with the scan into one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.functions.lines import (
@@ -18,6 +18,7 @@ from connscope.functions.lines import (
     split_fields,
     strip_one_dot,
     surely_valid,
+    valid_line,
 )
 from connscope.layout import (
     LABEL_POSITION,
@@ -69,23 +70,14 @@ def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Invalid lines with the failed check (``reason``) and failing field (``column``)."""
-    return quarantine_from_classified(classify_lines(lines, line_col), line_col)
-
-
-def quarantine_from_classified(classified: DataFrame, line_col: str = "line") -> DataFrame:
-    """The quarantine from the output of ``classify_lines``."""
+    classified = classify_lines(lines, line_col)
     keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
     return classified.where(F.col("reason").isNotNull()).select(*keep, "reason", "column")
 
 
 def valid_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid lines as the 42 fields in their original text (label untouched)."""
-    keep = _passthrough(lines, line_col)
-    return (
-        classify_lines(lines, line_col)
-        .where(F.col("reason").isNull())
-        .select(*keep, *[F.get(F.col(FIELDS), i).alias(name) for i, name in enumerate(RECORD_FIELDS)])
-    )
+    return parse_records(lines.where(valid_line(F.col(line_col))), line_col)
 
 
 def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -95,7 +87,17 @@ def typed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     exact text and ``label`` loses at most one final dot.  Invalid lines are
     dropped; ``quarantine`` returns them.
     """
-    return typed_from_classified(classify_lines(lines, line_col), line_col)
+    keep = _passthrough(lines, line_col)
+    split = lines.where(valid_line(F.col(line_col))).withColumn(FIELDS, split_fields(F.col(line_col)))
+    return split.select(*keep, *[typed_field(i).alias(name) for i, name in enumerate(RECORD_FIELDS)])
+
+
+def typed_field(position: int) -> Column:
+    """One field of a valid line's split text, in its type."""
+    text = F.get(F.col(FIELDS), position)
+    if position in NUMERIC_POSITIONS:
+        return number_value(text)
+    return strip_one_dot(text) if position == LABEL_POSITION else text
 
 
 def checked_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -109,16 +111,7 @@ def checked_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     classified = classify_lines(lines, line_col)
     keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
     valid = F.col("reason").isNull()
-    fields = F.col(FIELDS)
-    columns = []
-    for i, name in enumerate(RECORD_FIELDS):
-        if i in NUMERIC_POSITIONS:
-            value = number_value(F.get(fields, i))
-        elif i == LABEL_POSITION:
-            value = strip_one_dot(F.get(fields, i))
-        else:
-            value = F.get(fields, i)
-        columns.append(F.when(valid, value).alias(name))
+    columns = [F.when(valid, typed_field(i)).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     return classified.select(*keep, "reason", "column",
                              F.when(~valid, F.col(line_col)).alias(line_col), *columns)
 
@@ -136,18 +129,3 @@ def quarantine_of_checked(checked: DataFrame, line_col: str = "line") -> DataFra
     keep = [c for c in checked.columns
             if c not in ("reason", "column", line_col) and c not in RECORD_FIELDS]
     return checked.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason", "column")
-
-
-def typed_from_classified(classified: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed records from the output of ``classify_lines``."""
-    keep = [c for c in _passthrough(classified, line_col) if c not in ("reason", "column")]
-    fields = F.col(FIELDS)
-    columns = []
-    for i, name in enumerate(RECORD_FIELDS):
-        if i in NUMERIC_POSITIONS:
-            columns.append(number_value(F.get(fields, i)).alias(name))
-        elif i == LABEL_POSITION:
-            columns.append(strip_one_dot(F.get(fields, i)).alias(name))
-        else:
-            columns.append(F.get(fields, i).alias(name))
-    return classified.where(F.col("reason").isNull()).select(*keep, *columns)

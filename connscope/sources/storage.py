@@ -85,17 +85,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the work folder and read it back.
-
-    Used where an expensive derivation (regex parsing of raw text) feeds
-    several passes: later passes re-read compressed columns, pruned to what
-    each needs, instead of re-deriving them, and a lost executor re-reads
-    files instead of recomputing the plan.
-    """
-    return write_table(df, fresh_dir(df.sparkSession, name))
-
-
 class Scratch:
     """Intermediate tables of one job, deleted as soon as its result is written.
 

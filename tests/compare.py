@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("conn_lines", "conn_log", "code_book", "centre_sets", "events", "embeddings", "lineitem")
+TABLES = ("conn_lines", "conn_log", "code_book", "centre_sets", "model_costs", "events", "embeddings", "lineitem")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

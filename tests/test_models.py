@@ -13,10 +13,10 @@ MODEL_QUERIES = [
     "cluster_purity", "cluster_category_predictions", "category_detection_rates",
     "top_distant_connections", "distance_outlier_alerts", "kmeans_single_mean", "model_save_load",
     "score_connections", "refine_centroids", "refine_cost_trace", "kmeans_reproducible",
-    "k_sweep_reproducible",
+    "k_sweep_reproducible", "stored_model_drift",
 ]
 LOG_QUERIES = ["late_connections", "host_traffic_features", "service_traffic_features",
-               "connection_features_from_log", "host_flood_summary"]
+               "connection_features_from_log", "host_flood_summary", "attack_campaigns", "host_history_features"]
 
 
 @pytest.mark.parametrize("name", MODEL_QUERIES)
