@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 COMPRESSION_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy)$"
 
 
-def _source(root: str | None) -> Column:
-    """The file's path as written, relative to ``root`` if given, minus a compression suffix.
+def path_as_written(uri: Column) -> Column:
+    """A file's path from its URI, in which a space is ``%20``."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
 
-    Spark reports paths as URIs, in which a space is ``%20``.
-    """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def _source(root: str | None) -> Column:
+    """The file's path as written, relative to ``root`` if given, minus a compression suffix."""
+    path = path_as_written(F.col("_metadata.file_path"))
     if root is not None:
         marker = F.lit(re.sub("^[a-z0-9]+:/*(?=/)", "", root.rstrip("/")) + "/")
         at = F.instr(path, marker)

@@ -26,7 +26,7 @@ from connscope.streaming.sinks import read_batches, write_batch
 HOUR_US = 3_600_000_000
 
 
-def log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """New Parquet files of connection-log rows in ``folder`` as a stream."""
     return (
         spark.readStream.schema(schema)
@@ -113,7 +113,9 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
     it starts, so once deliveries up to time M have been seen, every window
     ending before M - lateness is complete.  Each batch finalises the
     connections that started in [previous frontier, new frontier), reading
-    only the stored hours that can hold their windows.
+    only the stored hours that can hold their windows.  A delivery that was
+    overtaken by later ones may start before the frontier; it is finalised with
+    its own batch.
     """
     spark = batch.sparkSession
     conns = first_deliveries(batch.select(*_CONN_COLS), batch_id, out_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -123,7 +125,8 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
         on_time = conns.where(_lag_us() <= lateness_us)
         write_batch(late.drop("hour").withColumn("lag_seconds", _lag_us() / 1_000_000), f"{out_dir}/late", batch_id)
         write_batch(on_time, f"{out_dir}/connections", batch_id, partition_by=["hour"])
-        batch_max = conns.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        batch_max, oldest = conns.agg(F.max(F.unix_micros("received_at")), F.min(
+            F.when(_lag_us() <= lateness_us, F.unix_micros("ts")))).first()
     finally:
         conns.unpersist()
     progress = read_batches(spark, f"{out_dir}/progress", _PROGRESS, keep_batch=True)
@@ -132,24 +135,31 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
     seen_until = max([t for t in (before[0], batch_max) if t is not None], default=None)
     if seen_until is None:
         return
-    final_until = seen_until - lateness_us
     final_from = before[1]
-    if final_from is None or final_until > final_from:
-        _finalise(spark, out_dir, batch_id, final_from, final_until, window_seconds)
-    write_batch(spark.createDataFrame([(seen_until, max(final_until, final_from or final_until))],
-                                      _PROGRESS), f"{out_dir}/progress", batch_id)
+    final_until = max(seen_until - lateness_us, final_from or 0)
+    overtaken = oldest if None not in (oldest, final_from) and oldest < final_from else None
+    if final_from is None or final_until > final_from or overtaken is not None:
+        _finalise(spark, out_dir, batch_id, final_from, final_until, window_seconds, overtaken)
+    write_batch(spark.createDataFrame([(seen_until, final_until)], _PROGRESS), f"{out_dir}/progress", batch_id)
 
 
 def _finalise(spark: SparkSession, out_dir: str, batch_id: int, final_from: int | None,
-              final_until: int | None, window_seconds: float, tag: str = "features") -> None:
-    """Features of stored connections with final_from <= ts < final_until (micros)."""
-    conns = read_batches(spark, f"{out_dir}/connections")
+              final_until: int | None, window_seconds: float, overtaken: int | None = None,
+              tag: str = "features") -> None:
+    """Features of stored connections with final_from <= ts < final_until (micros).
+
+    With ``overtaken``, the earliest start among this batch's connections from
+    before ``final_from``, those are included.
+    """
+    conns = read_batches(spark, f"{out_dir}/connections", keep_batch=True)
     t = F.unix_micros("ts")
     target = F.lit(True)
     if final_from is not None:
-        lo = final_from - int(window_seconds * 1_000_000)
+        lo = (final_from if overtaken is None else overtaken) - int(window_seconds * 1_000_000)
         conns = conns.where((F.col("hour") >= lo // HOUR_US) & (t >= lo))
-        target = target & (t >= final_from)
+        target = t >= final_from
+        if overtaken is not None:
+            target = target | (F.col("batch_id") == batch_id)
     if final_until is not None:
         conns = conns.where((F.col("hour") <= final_until // HOUR_US) & (t < final_until))
     feats = traffic_features(conns.withColumn("_target", target), "conn_id", "ts", "dst_host",

@@ -97,7 +97,7 @@ def test_traffic_stream_equals_batch(spark, tmp_path):
     half = len(rows) // 2
     schema = spark.createDataFrame([], SCHEMA).schema
     start = lambda: log_streams.start_traffic_features(
-        log_streams.log_stream(spark, f"{root}/in/*/*", schema), f"{root}/out", f"{root}/ckpt",
+        log_streams.log_stream(spark, f"{root}/in/*/*", schema, files_per_batch=1), f"{root}/out", f"{root}/ckpt",
         lateness_seconds=60.0)
     _stage_log(spark, rows[:half], f"{root}/in/a")
     start().awaitTermination()
@@ -137,7 +137,7 @@ def test_ingest_from_text_files(spark, tmp_path):
     root = str(tmp_path)
     os.makedirs(f"{root}/in")
     rows = [line for _, _, line in _lines(1, 30)]
-    with open(f"{root}/in/part-00000", "w") as f:
+    with open(f"{root}/in/part-0 x", "w") as f:
         f.write("\n".join(rows[:15]) + "\n")
     with gzip.open(f"{root}/in/part-00001.gz", "wt") as f:
         f.write("\n".join(rows[15:]) + "\n")
@@ -146,7 +146,9 @@ def test_ingest_from_text_files(spark, tmp_path):
     got = line_streams.ingested_records(spark, f"{root}/out")
     want = rec.typed_records(spark.createDataFrame([(r,) for r in rows], "line string"))
     assert got.count() == want.count()
-    assert set(got.columns) >= {"source", "duration", "label"}
+    assert set(got.columns) >= {"duration", "label"}
+    sources = {r["source"].rsplit("/", 2)[-1] for r in got.select("source").distinct().collect()}
+    assert sources == {"part-0 x", "part-00001.gz"}
 
 
 def test_repeats_in_one_batch_and_a_stream_resumed_after_a_flush(spark, tmp_path):
@@ -167,3 +169,17 @@ def test_repeats_in_one_batch_and_a_stream_resumed_after_a_flush(spark, tmp_path
     got = [r["conn_id"] for r in log_streams.stream_features(spark, f"{root}/out").collect()]
     late = [r["conn_id"] for r in log_streams.late_side_table(spark, f"{root}/out").collect()]
     assert len(got) == len(set(got)) == 119 and late == [50]
+
+
+def test_an_overtaken_delivery_still_gets_its_features(spark, tmp_path):
+    root = str(tmp_path)
+    second = dt.timedelta(seconds=1)
+    # Made-up deliveries for the test: the third batch brings one that was due in the first.
+    batches = [[(1, T0, T0 + second)], [(2, T0 + 500 * second, T0 + 501 * second)],
+               [(3, T0 + second, T0 + 2 * second)], [(4, T0 + 900 * second, T0 + 901 * second)]]
+    for i, rows in enumerate(batches):
+        log = spark.createDataFrame([(*r, "h", "http", "SF") for r in rows], SCHEMA.rsplit(",", 1)[0])
+        log_streams.traffic_batch(log, i, root, lateness_us=60_000_000, window_seconds=2.0)
+    log_streams.flush_traffic_features(spark, root)
+    found = log_streams.stream_features(spark, root).collect()
+    assert sorted((r["conn_id"], r["count"]) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 1)]
