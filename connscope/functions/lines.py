@@ -46,13 +46,14 @@ def _whole_line_pattern() -> str:
 # path: only lines it rejects are split field by field to find the reason.
 VALID_LINE_PATTERN = _whole_line_pattern()
 
-# Text that a number too large for a double must hold: a three-digit exponent or hundreds of digits.
-MAY_OVERFLOW = r"[eE]\+?0*[1-9][0-9]{2}|[0-9]{300}"
+def may_overflow(line: Column) -> Column:
+    """Whether a line has what a number too large for a double needs: over 200 digits or a three-digit exponent."""
+    return (F.octet_length(line) > 200) | line.rlike(r"[eE]\+?0*[1-9][0-9]{2}")
 
 
 def surely_valid(line: Column) -> Column:
     """Whether a line is valid without a look at its single fields."""
-    return line.rlike(VALID_LINE_PATTERN) & ~line.rlike(MAY_OVERFLOW)
+    return line.rlike(VALID_LINE_PATTERN) & ~may_overflow(line)
 
 
 REASONS = ("blank", "field_count", "empty_label", "bad_number", "non_finite")
@@ -105,7 +106,7 @@ def number_status(fields: Column) -> Column:
 def valid_line(line: Column) -> Column:
     """Whether a line is valid.  Fields are looked at only where a number may be beyond a double."""
     overflows = F.exists(numeric_fields(split_fields(line)), is_overflow)
-    return line.rlike(VALID_LINE_PATTERN) & (~line.rlike(MAY_OVERFLOW) | ~overflows)
+    return line.rlike(VALID_LINE_PATTERN) & (~may_overflow(line) | ~overflows)
 
 
 def _numeric_names() -> Column:
