@@ -23,7 +23,7 @@ SAMPLE_PAGES = 2000
 MOST, LEAST, BORDER = 2.0, 0.05, 5.0  # words that a tag can cost, and that the edge of a labelled main text does
 
 # Elements whose content is never text of the page.
-_RAW = "script|style|noscript|template|svg|iframe|object|head|select|textarea|title"
+_RAW = "script|style|noscript|template|svg|iframe|object|select|textarea|title"
 # Elements that hold a page's furniture.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 # Words in an element's class, id or role that mark it as furniture.
@@ -38,18 +38,41 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Elements whose end tag may be missing, and the tags that end them then.  A paragraph ends with any block.
+OPEN_ENDED = {"p": set(), "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
+              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that can stand within a paragraph, beside the inline ones.
+EMBEDDED = {*VOID, "audio", "button", "canvas", "map", "picture", "video"} - {"hr"}
+_UNCOUNTED = {*OPEN_ENDED, *INLINE, *VOID}
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""",
     re.I | re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")  # as in "with-sidebar": says what stands beside it
+
+
+def is_furniture(name: str, attributes: str | None) -> bool:
+    """Whether an element's name, or its class, id or role, marks it as furniture."""
+    marks = _MARKS.findall(attributes) if attributes else ()
+    return name in FURNITURE or any(
+        word in FURNITURE_WORDS for mark in marks for word in _WORD.findall(_LAYOUT.sub("", mark.lower())))
+
+
+def ends_unclosed(element: str, name: str, closing: str) -> bool:
+    """Whether a tag that stands directly in an open ``element`` ends it, be it with or without its end tag."""
+    if name in INLINE or name in EMBEDDED:
+        return False
+    if element == "p" or name in OPEN_ENDED[element]:
+        return True
+    return bool(closing) and name not in OPEN_ENDED  # the end of what ``element`` stands in
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
     """The page as ("", text, furniture) and (tag name, "/" or "", furniture) in order."""
-    hidden, depth, last = "", 0, 0  # inside the furniture element ``hidden``, ``depth`` of that name deep
+    hidden, depth, last = "", 0, 0  # inside the furniture element ``hidden``, ``depth`` elements deep
     for found in _TOKEN.finditer(page):
         if found.start() > last:
             yield "", page[last:found.start()], depth > 0
@@ -57,16 +80,21 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
         if not found[3]:
             continue
         name, closing = found[3].lower(), found[2]
+        if depth == 1 and hidden in OPEN_ENDED and ends_unclosed(hidden, name, closing):
+            depth = 0
+            if closing and name == hidden:
+                yield name, closing, True
+                continue
         if depth:
-            if name == hidden:
+            # an element that may stay open is left by the end of any other, one that may not by its own
+            if name not in _UNCOUNTED if hidden in OPEN_ENDED else name == hidden:
                 depth += -1 if closing else 1
                 if not depth:
                     yield name, closing, True
                     continue
-        elif not closing and name not in VOID and name not in ("html", "body", "main", "article"):
-            marks = _MARKS.findall(found[4]) if found[4] else ()
-            if name in FURNITURE or any(w in FURNITURE_WORDS for m in marks for w in _WORD.findall(m.lower())):
-                hidden, depth = name, 1
+        elif (not closing and name not in VOID and name not in ("html", "head", "body", "main", "article")
+              and is_furniture(name, found[4])):
+            hidden, depth = name, 1
         yield name, closing, depth > 0
     if last < len(page):
         yield "", page[last:], depth > 0

@@ -102,3 +102,16 @@ def test_main_text_of_labelled_and_other_pages(spark):
     assert text[0] == text[100] == "A & B\nOne two three, four.\nFive six seven."
     assert (text[101], text[102], text[103]) == ("", "", "plain words only")
     assert main_text.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_furniture_without_end_tags():
+    def kept(page):
+        return main_text.main_text(page, {}).split("\n")
+
+    story, more = "one two three four five six", "seven eight nine ten eleven"
+    assert kept(f"<p>{story}<p class=ad>buy <b>this</b> <input> now<p>{more}") == [story, more]
+    assert kept(f"<div><p>{story}<p class=notice>we moved</div>{more}") == [story, more]
+    assert kept(f"<ul><li>{story}<li class=promo><p>buy</p><ul><li>a<li>b</ul> now<li>{more}</ul>") == [story, more]
+    assert kept(f"<table><tr><td>{story}<td class=ad>buy<tr><td>{more}</table>") == [story, more]
+    assert kept(f"<div class=ad>buy<p>now<div>a</div>b</div><p>{more}") == [more]
+    assert kept(f"<html><head><title>t</title><body class='page with-sidebar'><div id=has-menu>{story}</div>") == [story]
