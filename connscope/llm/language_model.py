@@ -98,8 +98,8 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Ite
                 distinct, number = np.unique(grams, return_inverse=True)
                 counts = np.bincount(number, learned, len(distinct)).astype(np.uint32)
                 cuts = np.concatenate([[0], np.searchsorted(distinct, edges), [len(distinct)]])
-                parts = [(row["block"], n, i, pack(np.diff(distinct[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
-                         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                parts = [(row["block"], n, i, pack(np.diff(distinct[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))),
+                          pack(counts[cuts[i]:cuts[i + 1]])) for i in np.flatnonzero(np.diff(cuts))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in zip(*parts)], ["block", "order", "range", "grams", "counts"])
 
