@@ -33,25 +33,31 @@ _SKIPPABLE = 0x184D2A5D
 _RECORD_ID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-8000-([0-9a-f]{4})-([0-9a-f]{12})")
 
 
-def record_id(page_id: int) -> str:
-    """The WARC-Record-ID of a page: a UUID that ends with its number."""
+def record_id(page_id: int | None) -> str:
+    """The WARC-Record-ID of a page: a UUID that ends with its number, or a random one if it has none."""
+    if page_id is None:
+        return f"<urn:uuid:{uuid.uuid4()}>"
     digits = f"{page_id & (1 << 64) - 1:016x}"
     return f"<urn:uuid:70616765-6964-8000-{digits[:4]}-{digits[4:]}>"
 
 
-def page_of(record: str) -> int:
-    number = int("".join(_RECORD_ID.search(record).groups()), 16)
+def page_of(record: str) -> int | None:
+    found = _RECORD_ID.search(record)
+    if not found:
+        return None
+    number = int("".join(found.groups()), 16)
     return number - (1 << 64) if number >> 63 else number
 
 
-def build_record(page_id: int, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+def build_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     """A response record, or a revisit of page ``original``, which keeps the HTTP headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if original is not None else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    target = urllib.parse.quote(url or f"urn:page:{page_id}", safe="%/:?#[]@!$&'()*+,;=~")
+    own = record_id(page_id)
+    target = urllib.parse.quote(url or own.strip("<>"), safe="%/:?#[]@!$&'()*+,;=~")
     lines = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
-             f"WARC-Record-ID: {record_id(page_id)}", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
+             f"WARC-Record-ID: {own}", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
              f"WARC-Payload-Digest: sha1:{digest}"]
     if original is not None:
         lines += [f"WARC-Refers-To: {record_id(original)}",
@@ -107,13 +113,13 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> Da
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest page_id holds it and the others revisit that.  A null html is an empty
-    payload, a null url is replaced by one made of the page_id; rows without a
-    page_id are not written.  Returns the names of the finished archives with
+    payload, a null url is replaced by the record's own id.  A page without a page_id is
+    written like any other, and no page revisits it.  Returns the names of the finished archives with
     their numbers of records.  Tasks write with Arrow's file systems, so
     ``folder`` must be one that these reach from every executor.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.where("page_id is not null").select(
+    rows = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     # 128 bits tell payloads apart here: far cheaper than the SHA-1 that their records carry
@@ -123,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0) -> Da
     shared = rows.where(F.col("size") >= least_bytes).groupBy(same).agg(
         F.max("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1")
     rows = rows.join(shared.select(*same, "original"), same, "left").select(
-        "page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("original"))
+        "page_id", "url", "payload", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("original"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish() -> pa.RecordBatch:

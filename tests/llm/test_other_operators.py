@@ -14,12 +14,14 @@ from connscope.llm import chat, embeddings, main_text, warc
 def test_archived_pages_come_back(spark):
     pages = [(1, "http://a/", "<p>x</p>"), (5, "http://b/ü?q=1 2", "<p>x</p>"), (3, None, None), (4, "http://c/", ""),
              (6, "http://d/\r\nX: y", "é" * 5000), (-2, "http://e/", "<p>x</p>"), (6, "http://d/\r\nX: y", "é" * 5000),
+             (None, "http://g/", "<p>x</p>"), (None, None, "<p>only here</p>"), (None, None, "<p>only here</p>"),
              *((100 + i, f"http://f/{i}", f"<html><p>page number {i} of many</p></html>") for i in range(200))]
     table = spark.createDataFrame([(*p, "d", "o") for p in pages],
                                   "page_id long, url string, html string, digest string, original string")
     largest = {}
     for number, _, html in pages:
-        largest[html or ""] = max(number, largest.get(html or "", number))
+        known = [n for n in (number, largest.get(html or "")) if n is not None]
+        largest[html or ""] = max(known, default=None)
     want = Counter()
     for number, _, html in pages:
         data, first = (html or "").encode(), largest[html or ""]
