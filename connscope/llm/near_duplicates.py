@@ -75,8 +75,12 @@ def propose_pairs(classes: DataFrame, scratch: Scratch, similarity: float,
     expected = size * similarity
     shared = max(1, math.floor(expected - _DEVIATIONS * math.sqrt(expected * (1 - similarity))))
     held = F.size("sketch")
-    # A sketch below its full size is the whole set, whose overlap has an exact lower bound.
-    needed = F.when(held < size, F.ceil(held * similarity)).otherwise(F.lit(shared))
+    # A sketch below its full size is the whole set, whose overlap with another whole set has an exact lower bound.
+    # A longer set's sketch lacks some of its values; what it has is shared, but for values foreign to the shorter
+    # set, and a linked set has few of those.
+    foreign = F.ceil(held * (1 - similarity) / similarity)
+    needed = F.when(held < size, F.least(F.ceil(held * similarity), F.greatest(size - foreign, F.lit(shared)))
+                    ).otherwise(F.lit(shared))
     posts = classes.select("print", "n_shingles", held.alias("held"), (held - needed + 1).alias("room"),
                            F.explode("sketch").alias("value"))
     common = posts.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")

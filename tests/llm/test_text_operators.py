@@ -72,6 +72,18 @@ def test_family_of_near_copies_stays_whole(spark, monkeypatch):
     test_near_duplicates_equal_brute_force(spark, rows)
 
 
+def test_sets_just_below_the_sketch_size_are_linked_with_longer_ones(spark):
+    rows, want = [], {}
+    for short in range(60, 64):
+        for long in range(78, 85):
+            for _ in range(5):
+                first, words = len(rows), [f"w{len(rows)}x{i}" for i in range(long + 4)]
+                rows += [(first, " ".join(words[:short + 4]), None), (first + 1, " ".join(words), None)]
+                want |= {first: first, first + 1: first if 100 * short >= 75 * long else first + 1}
+    found = near_duplicates.near_duplicates(table(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_scores_equal_a_direct_computation(spark, rows):
     found = language_model.score_texts(table(spark, rows), F.col("doc_id") % 4 == 0).collect()
     tokens = {i: ["^", *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "$"] for i, (_, t, _) in enumerate(rows)}
