@@ -3,8 +3,9 @@
 Words count for the main text and tags against it.  How much a tag counts is
 learned from pages that label their main text themselves, with an ``article`` or
 ``main`` element.  One scan over a page finds the contiguous run with the highest
-sum.  Menus, adverts and other furniture count for nothing, and are left out where
-the run encloses them.
+sum.  The element that encloses it is taken whole, since short lists and links at
+its ends cost more than their words give.  Menus, adverts and other furniture count
+for nothing and are left out.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements that can stand within a paragraph, beside the inline ones.
 EMBEDDED = {*VOID, "audio", "button", "canvas", "map", "picture", "video"} - {"hr"}
 _UNCOUNTED = {*OPEN_ENDED, *INLINE, *VOID}
+# Elements that divide a page into its parts.
+PARTS = {"html", "head", "body", "main", "article", "section", "div"}
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""",
@@ -143,6 +146,42 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str,
     return {tag: min(MOST, max(LEAST, words - own)) for tag, own in odds.items()} | {"article": BORDER, "main": BORDER}
 
 
+def enclosing_span(parts: list[tuple[str, str, bool]], first: int, last: int) -> tuple[int, int]:
+    """The run ``parts[first:last]``, extended to the ends of the content element that encloses it.
+
+    That is the innermost ``article`` or ``main``, or else the innermost ``section``
+    or ``div``.  A run in none of these takes in whole what it begins and ends in,
+    and what stands beside that up to the next part of the page.
+    """
+    opened, elements, names = [], [], Counter()
+    for i, (name, closing, furniture) in enumerate(parts):
+        if furniture or name not in PARTS:
+            continue
+        if not closing:
+            opened.append((name, i))
+            names[name] += 1
+        elif names[name]:
+            ended = ""
+            while ended != name:  # elements left open within it end with it
+                ended, begin = opened.pop()
+                names[ended] -= 1
+                elements.append((ended, begin, i))
+    elements += [(name, begin, len(parts)) for name, begin in reversed(opened)]
+    for kinds in (("article", "main"), ("section", "div")):
+        for name, begin, end in elements:  # inner ones come first
+            if name in kinds and begin < first and last <= end:
+                return begin, end
+    begins = [begin for _, begin, end in elements if begin < first < end < last]
+    ends = [end + 1 for _, begin, end in elements if first < begin < last <= end]
+    first, last = min(begins, default=first), min(len(parts), max(ends, default=last))
+    borders = [name in PARTS and not furniture for name, _, furniture in parts]
+    while first and not borders[first - 1]:
+        first -= 1
+    while last < len(parts) and not borders[last]:
+        last += 1
+    return first, last
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The main text of a page, its blocks joined by line breaks."""
     parts = list(tokens(page or ""))
@@ -159,6 +198,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             score, start = 0.0, i + 1
         elif score > best:
             best, span = score, (start, i + 1)
+    if best:
+        span = enclosing_span(parts, *span)
     blocks = [[]]
     for name, value, furniture in parts[span[0]:span[1]]:
         if name and name not in INLINE:

@@ -117,3 +117,20 @@ def test_furniture_without_end_tags():
     assert kept(f"<table><tr><td>{story}<td class=ad>buy<tr><td>{more}</table>") == [story, more]
     assert kept(f"<div class=ad>buy<p>now<div>a</div>b</div><p>{more}") == [more]
     assert kept(f"<html><head><title>t</title><body class='page with-sidebar'><div id=has-menu>{story}</div>") == [story]
+
+
+def test_short_lists_and_links_at_the_ends_are_kept():
+    weights = {"li": 2.0, "ul": 2.0, "a": 2.0, "p": 0.5, "div": 1.0, "article": 5.0, "main": 5.0}
+    story = "one two three four five six seven eight nine ten"
+    items = "<ul>" + "<li>a b</li>" * 20 + "</ul>"
+    ends = "<ul><li>Low cost</li><li class=ad>buy</li><li>Fast start</li></ul>"
+    body = f"{ends}<p>{story}</p>{items}<div><p>{story} more</p></div>{ends}<p>See <a>here</a></p>"
+    want = ["Low cost", "Fast start", story, *["a b"] * 20, f"{story} more", "Low cost", "Fast start", "See here"]
+    menu = "<div><a>Home</a> <a>News</a></div>"
+    for page in (f"<body>{menu}<article>{body}</article>{menu}</body>", f"{menu}<main><div>{body}</div></main>{menu}",
+                 f"<body>{menu}<div><p>{story}</p>{ends}</div>{menu}", f"<body>{menu}<p>{story}</p>{ends}{menu}</body>"):
+        short = "<article>" not in page and "<main>" not in page
+        assert main_text.main_text(page, weights).split("\n") == ([story, "Low cost", "Fast start"] if short else want)
+    two = f"<article>{ends}<p>{story * 3}</p></article><article><p>{story * 3}</p>{ends}</article>"
+    assert main_text.main_text(f"<body>{menu}{two}{menu}", {}).split("\n") == [
+        "Low cost", "Fast start", story * 3, story * 3, "Low cost", "Fast start"]
