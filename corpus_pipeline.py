@@ -24,14 +24,24 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one of rows that repeat each other."""
-    found = near_duplicates.near_duplicates(docs)
-    docs = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("kept").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    """Keep the first document of each group of near duplicates.
+
+    Rows that share a doc_id are told apart by their texts.  Of rows that repeat both,
+    one stays.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     if repeated.isEmpty():
-        return docs
-    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(several).select(docs.columns)
+        found = near_duplicates.near_duplicates(docs)
+        return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    key = F.when(F.col("__rows").isNull(), F.col("doc_id").cast("bigint")).otherwise(F.xxhash64("doc_id", "text"))
+    keyed = docs.where("doc_id is not null").join(repeated.withColumnRenamed("rows", "__rows"), "doc_id", "left")
+    keyed = keyed.withColumn("__key", key).dropDuplicates(["__key"])
+    found = near_duplicates.near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias("__key"), "component_id")
+    first = keyed.select("__key", "doc_id").join(found, "__key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "__key")).alias("first")).select("first.__key")
+    kept = keyed.join(first, "__key", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
