@@ -81,13 +81,13 @@ class Finder:
         """The items that ``text`` holds, with their distances."""
         text = plain(text)
         found: dict[int, int] = {}
-        checked: set[tuple[int, int]] = set()
+        checked: set[tuple[Item, int]] = set()  # several items may share a number
         for last, uses in self.automaton.iter(text):
             for item, end in uses:
                 begin = last + 1 - end
-                if found.get(item.number) == 0 or (item.number, begin) in checked:
+                if found.get(item.number) == 0 or (item, begin) in checked:
                     continue
-                checked.add((item.number, begin))
+                checked.add((item, begin))
                 if text.startswith(item.text, max(begin, 0)):
                     found[item.number] = 0
                     continue

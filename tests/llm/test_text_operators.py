@@ -134,6 +134,13 @@ def test_leaks_with_edits_are_found(spark, rows):
     assert held == {(100, 1): 2, (101, 2): 0}
 
 
+def test_items_that_share_a_number_and_their_beginning_are_all_found():
+    start = prose(15, 6)
+    items = [(1, f"{start} {prose(16, 30)}"), (1, f"{start} {prose(17, 30)}")]
+    for order in (items, items[::-1]):
+        assert [decontamination.Finder(order, 0.08).find(f"so {text} end") for _, text in items] == [{1: 0}, {1: 0}]
+
+
 def test_languages_of_held_out_texts(spark, rows):
     words = {"en": "the of and that with from this have not are", "de": "der die und nicht mit von dass ist ein auf"}
     chance = random.Random(3)
