@@ -3,11 +3,14 @@
 An item that may differ by k characters is cut into k + 1 pieces; wherever it
 occurs, at least one piece is unchanged.  One automaton finds all pieces of all
 items in a single pass over a text, and the surroundings of each hit are checked
-with Myers' bit-parallel edit distance.
+with Myers' bit-parallel edit distance.  Short items count only as they are, and
+between word borders.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -18,8 +21,23 @@ from pyspark.sql import functions as F
 from connscope.llm.words import text_blocks
 
 ERROR_SHARE = 0.08  # of an item's characters may differ
-LEAST_CHARS = 25  # shorter items are common phrases, not evidence
+LEAST_CHARS = 25  # of an item that may differ at all
 BLOCK_CHARS = 8_000_000  # benchmark text searched for at once
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff]")
+
+
+def within_word(text: str, place: int) -> bool:
+    """Whether the characters before and at ``place`` belong to one word."""
+    if not 0 < place < len(text):
+        return False
+    left, right = text[place - 1], text[place]
+    if unicodedata.category(right)[0] == "M":  # an accent or vowel sign of the letter before it
+        return True
+    if _UNSPACED.match(left) or _UNSPACED.match(right):
+        return False
+    return (left.isalnum() or unicodedata.category(left)[0] == "M") and right.isalnum()
 
 
 def plain(text: str) -> str:
@@ -32,7 +50,8 @@ class Item:
 
     def __init__(self, number: int, text: str, error_share: float) -> None:
         self.number, self.text = number, text
-        self.budget = int(len(text) * error_share)
+        self.short = len(text) < LEAST_CHARS
+        self.budget = 0 if self.short else int(len(text) * error_share)
         self.places: dict[str, int] = {}
         for i, char in enumerate(text):
             self.places[char] = self.places.get(char, 0) | 1 << i
@@ -87,6 +106,10 @@ class Finder:
                 begin = last + 1 - end
                 if found.get(item.number) == 0 or (item, begin) in checked:
                     continue
+                if item.short:
+                    if not within_word(text, begin) and not within_word(text, last + 1):
+                        found[item.number] = 0
+                    continue
                 checked.add((item, begin))
                 if text.startswith(item.text, max(begin, 0)):
                     found[item.number] = 0
@@ -102,8 +125,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, error_share: float = ER
 
     ``benchmark`` has item_id and text.  Items are searched for in blocks of
     bounded size, so a large benchmark takes more passes, not more memory.  Items
-    that are null or have fewer than 25 characters are not searched for, and
-    items without an item_id neither.  A null text holds nothing.  All columns of
+    of fewer than 25 characters are held only if they stand there unchanged, between
+    word borders.  Items that are null or blank are not searched for, and items
+    without an item_id neither.  A null text holds nothing.  All columns of
     ``docs`` are kept, except one named ``leaks``.
     """
     names = [c for c in docs.columns if c != "leaks"]
@@ -115,7 +139,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, error_share: float = ER
     schema = out.schema
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        wanted = [(r["item_id"], text) for r in rows if len(text := plain(r["text"])) >= LEAST_CHARS]
+        wanted = [(r["item_id"], text) for r in rows if (text := plain(r["text"]))]
 
         def run(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder = Finder(wanted, error_share) if wanted else None

@@ -141,6 +141,14 @@ def test_items_that_share_a_number_and_their_beginning_are_all_found():
         assert [decontamination.Finder(order, 0.08).find(f"so {text} end") for _, text in items] == [{1: 0}, {1: 0}]
 
 
+def test_short_items_are_found_between_word_borders(spark):
+    items = [(1, "Who wrote  Emma?"), (2, "art"), (3, "日本の首都はどこ"), (4, " \n"), (5, "कि"), (6, "")]
+    texts = ["So who wrote\nemma? Austen", "who wrote emma", "a party, smart arts", "smart (Art)", "問題日本の首都はどこですか", "किताब की", "वह कि"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0), (3, 2, 0), (4, 3, 0), (6, 5, 0)]
+
+
 def test_languages_of_held_out_texts(spark, rows):
     words = {"en": "the of and that with from this have not are", "de": "der die und nicht mit von dass ist ein auf"}
     chance = random.Random(3)
