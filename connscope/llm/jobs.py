@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from connscope.llm import (decontamination, embeddings, language, language_model, main_text, near_duplicates, packing,
-                           sharding, warc)
+                           pieces, sharding, warc)
 from connscope.sources.tables import read_table
 
 SHARDS = 40
@@ -62,3 +62,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    return pieces.encode_documents(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
