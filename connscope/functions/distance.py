@@ -86,20 +86,22 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
     return _nearest(features)
 
 
-CLUSTER_SUMS_SCHEMA = "cluster int, n long, cost double, sums array<double>"
+CLUSTER_SUMS_SCHEMA = "cluster int, position int, value double"
 
 
 def cluster_sums(centres: Sequence[Sequence[float]]):
-    """A ``mapInArrow`` function over a column of points: per task, each
-    cluster's point count, cost and coordinate sums, as k rows.  One Lloyd step
-    needs only these, so a task ships k rows however many points it holds."""
+    """A ``mapInArrow`` function over a column of points: per task and cluster, the
+    sum of each coordinate, and after these the number of points and their cost.
+
+    One Lloyd step needs only these, so a task ships k rows for each coordinate
+    however many points it holds.  One value a row lets a single plain sum
+    combine the tasks; with a column for each coordinate that took twice as long
+    as everything else in the step."""
     table = _centre_table(centres)
     k, d = table.shape
 
     def run(batches):
-        sums = np.zeros((k, d))
-        counts = np.zeros(k, dtype=np.int64)
-        costs = np.zeros(k)
+        sums = np.zeros((k, d + 2))
         for batch in batches:
             pts = point_table(batch.column(0), d)
             idx, dist = nearest(pts, table)
@@ -107,12 +109,13 @@ def cluster_sums(centres: Sequence[Sequence[float]]):
             # three times faster than scattered adds.
             onehot = np.zeros((k, len(idx)))
             onehot[idx, np.arange(len(idx))] = 1.0
-            sums += onehot @ pts
-            counts += np.bincount(idx, minlength=k)
-            costs += np.bincount(idx, weights=dist, minlength=k)
+            sums[:, :d] += onehot @ pts
+            sums[:, d] += np.bincount(idx, minlength=k)
+            sums[:, d + 1] += np.bincount(idx, weights=dist, minlength=k)
+        cluster, position = np.indices(sums.shape, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k, dtype=np.int32)), pa.array(counts), pa.array(costs), pa.array(sums.tolist())],
-            names=["cluster", "n", "cost", "sums"])
+            [pa.array(cluster.ravel()), pa.array(position.ravel()), pa.array(sums.ravel())],
+            names=["cluster", "position", "value"])
 
     return run
 

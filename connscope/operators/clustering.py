@@ -76,23 +76,13 @@ class ClusterStats:
 
 def cluster_stats(points: DataFrame, centres: Centres, features_col: str = "features") -> ClusterStats:
     """One pass: each task assigns its points and returns per-cluster partial
-    sums (k rows), which one small aggregate combines."""
+    sums, which one small aggregate combines."""
     k, d = len(centres), len(centres[0])
     partials = points.select(features_col).mapInArrow(cluster_sums(centres), CLUSTER_SUMS_SCHEMA)
-    rows = (
-        partials.groupBy("cluster")
-        .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
-             *[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(d)])
-        .collect()
-    )
-    counts, costs = [0] * k, [0.0] * k
-    sums = [[0.0] * d for _ in range(k)]
-    for r in rows:
-        j = r["cluster"]
-        counts[j] = int(r["n"])
-        costs[j] = float(r["cost"])
-        sums[j] = [float(r[f"s{i}"]) for i in range(d)]
-    return ClusterStats(counts, costs, sums)
+    totals = [[0.0] * (d + 2) for _ in range(k)]
+    for cluster, position, value in partials.groupBy("cluster", "position").agg(F.sum("value")).collect():
+        totals[cluster][position] = value
+    return ClusterStats([int(t[d]) for t in totals], [t[d + 1] for t in totals], [t[:d] for t in totals])
 
 
 def _distance(a: Sequence[float], b: Sequence[float]) -> float:
