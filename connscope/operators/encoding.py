@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.layout import DICTIONARY_COLUMNS
+from connscope.operators.numbering import number_rows
 from connscope.sources.storage import fits_broadcast
 
 
@@ -81,27 +82,33 @@ def approx_category_cardinality(
 def build_dictionary(records: DataFrame, columns: Sequence[str] = DICTIONARY_COLUMNS) -> DataFrame:
     """(column_name, value, code): codes 0..n-1 per column, ascending by value.
 
-    Each column's distinct values are ranked in one task, which suits
-    categorical columns (tens to thousands of values); the distinct step
-    before it is fully distributed.
+    The distinct values are sorted and numbered by all tasks together, so a column
+    may hold millions of them.  They are stored once, so later uses of the
+    dictionary read the same codes without going back to the records.
     """
-    rank = Window.partitionBy("column_name").orderBy("value")
-    return distinct_categories(records, columns).select(
-        "column_name", "value", (F.row_number().over(rank) - 1).cast("bigint").alias("code"))
+    return number_rows(distinct_categories(records, columns), ["column_name", "value"], ["column_name"], "code")
 
 
 def dictionary_listing(dictionary: DataFrame) -> DataFrame:
     """Each dictionary in code order under its cardinality."""
-    per_column = Window.partitionBy("column_name")
-    return (
-        dictionary.select(
-            "column_name",
-            F.count(F.lit(1)).over(per_column).cast("bigint").alias("cardinality"),
-            "code",
-            "value",
-        )
-        .orderBy("column_name", "code")
-    )
+    sizes = dictionary.groupBy("column_name").agg(F.count("*").alias("cardinality"))  # a row per column
+    return dictionary.join(F.broadcast(sizes), "column_name").select(
+        "column_name", "cardinality", "code", "value").orderBy("column_name", "code")
+
+
+def extend_code_book(code_book: DataFrame, records: DataFrame, columns: Sequence[str] = DICTIONARY_COLUMNS) -> DataFrame:
+    """``code_book`` with the values of ``records`` that it lacks: (column_name, value, code, added).
+
+    Stored codes stay as they are; of several for one value the lowest counts.  New
+    values of a column follow its highest stored code, in ascending order.
+    """
+    stored = code_book.groupBy("column_name", "value").agg(F.min("code").alias("code"))
+    new = distinct_categories(records, columns).join(stored, ["column_name", "value"], "left_anti")
+    last = code_book.groupBy("column_name").agg(F.max("code").alias("_last"))  # a row per column
+    new = number_rows(new, ["column_name", "value"], ["column_name"], "code").join(F.broadcast(last), "column_name", "left")
+    code = F.col("code") + F.coalesce(F.col("_last") + 1, F.lit(0))
+    return stored.withColumn("added", F.lit(False)).unionByName(
+        new.select("column_name", "value", code.alias("code"), F.lit(True).alias("added")))
 
 
 def encode_columns(

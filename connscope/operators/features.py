@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from connscope.layout import CATEGORICAL_FIELDS, DICTIONARY_COLUMNS, FEATURE_FIELDS
 from connscope.operators.encoding import build_dictionary, encode_columns
-from connscope.sources.storage import materialize, spread
+from connscope.sources.storage import spread
 
 
 def assemble_features(records: DataFrame, feature_cols: Sequence[str],
@@ -38,9 +38,8 @@ class PointSet:
     """Encoded points plus the dictionary that made them.
 
     ``points`` holds the pass-through columns (such as ``line_id``), the code
-    columns and ``features``.  ``dictionary`` is written to the checkpoint
-    folder once, so every later join and every retried task reads the same
-    codes without rescanning the input.
+    columns and ``features``.  ``dictionary`` is stored, so every later join
+    and every retried task reads the same codes without rescanning the input.
     """
 
     points: DataFrame
@@ -71,7 +70,7 @@ def connection_points(records: DataFrame, keep: Sequence[str] = ("line_id",),
     Two scans of the records: one builds every dictionary at once, the other
     encodes with map-side joins and assembles the vectors.
     """
-    dictionary = materialize(build_dictionary(records, dictionary_columns))
+    dictionary = build_dictionary(records, dictionary_columns)
     encoded = encode_columns(records, dictionary, list(coded))
     points = assemble_features(encoded, feature_cols, coded).select(
         *keep, *[f"{c}_code" for c in coded], "features")

@@ -204,10 +204,31 @@ SELECT column_name, CAST(count(*) OVER (PARTITION BY column_name) AS BIGINT) AS
 FROM dictionary ORDER BY column_name, code"""
 
 
+def extend_code_book(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The stored code book with the values that the lines add to it, written as a table.
+
+    No stored code changes, so models stored with the book stay usable.
+    """
+    extended = encoding.extend_code_book(tables.code_book(spark, folder), _records(spark, folder))
+    return storage.write_table(extended, out_path or storage.fresh_dir(spark, "code-book"))
+
+
+EXTEND_CODE_BOOK_SQL = f"""
+WITH {DICTIONARY_CTE},
+stored AS (SELECT column_name, value, min(code) AS code FROM code_book GROUP BY ALL),
+added AS (
+  SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS place
+  FROM (SELECT column_name, value FROM dictionary EXCEPT SELECT column_name, value FROM code_book))
+SELECT *, false AS added FROM stored
+UNION ALL
+SELECT a.column_name, a.value, a.place + coalesce((
+  SELECT max(code) FROM code_book b WHERE b.column_name = a.column_name), -1), true FROM added a"""
+
+
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines with the codes of protocol, service, flag and label."""
     records = _records(spark, folder)
-    dictionary = storage.materialize(encoding.build_dictionary(records))
+    dictionary = encoding.build_dictionary(records)
     coded = encoding.encode_columns(records, dictionary, list(DICTIONARY_COLUMNS))
     return coded.select("line_id", *[f"{c}_code" for c in DICTIONARY_COLUMNS])
 

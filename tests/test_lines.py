@@ -16,7 +16,7 @@ LINE_QUERIES = [
     "validate_lines", "line_error_summary", "sample_count", "distinct_categories",
     "category_cardinality", "build_dictionary", "dictionary_listing", "encode_categories",
     "encode_with_code_book", "code_book_drift", "attack_category", "label_counts", "category_counts",
-    "numeric_errors", "code_book_misses", "ingest_connection_lines",
+    "numeric_errors", "code_book_misses", "ingest_connection_lines", "extend_code_book",
 ]
 
 

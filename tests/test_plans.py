@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from connscope.operators.encoding import build_dictionary, encode_columns
+from connscope.operators.encoding import build_dictionary, distinct_categories, encode_columns
 from connscope.plans import log
 from connscope.sources import records as rec
 from connscope.sources import storage, tables
@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_one_scan_builds_every_dictionary(spark, small_dir):
-    plan = _plan(build_dictionary(rec.typed_records(tables.conn_lines(spark, small_dir))))
+    plan = _plan(distinct_categories(rec.typed_records(tables.conn_lines(spark, small_dir))))
     assert plan.count("FileScan parquet") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
