@@ -86,6 +86,35 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
     return _nearest(features)
 
 
+def nearest_of_model(features: Column, model: Column, models: Mapping[int, Sequence[Sequence[float]]]) -> Column:
+    """Like ``nearest_centre``, with the model that each row names: a key of ``models``."""
+    tables = {key: _centre_table(centres) for key, centres in models.items()}
+
+    @F.arrow_udf(NEAREST_SCHEMA)
+    def _nearest(batch: pa.Array, chosen: pa.Array) -> pa.Array:
+        chosen = chosen.to_numpy(zero_copy_only=False)
+        idx, dist = np.empty(len(chosen), np.int32), np.empty(len(chosen))
+        for key in np.unique(chosen):
+            rows = np.flatnonzero(chosen == key)
+            table = tables[int(key)]
+            idx[rows], dist[rows] = nearest(point_table(batch.take(pa.array(rows)), table.shape[1]), table)
+        return pa.StructArray.from_arrays([pa.array(idx), pa.array(dist)], names=["cluster", "sq_distance"])
+
+    return _nearest(features, model)
+
+
+def distances_to_models(features: Column, models: Mapping[int, Sequence[Sequence[float]]]) -> Column:
+    """A map from each model's key to the squared distance to its nearest centre."""
+    tables = [_centre_table(centres) for centres in models.values()]
+
+    @F.arrow_udf("array<double>")
+    def _distances(batch: pa.Array) -> pa.Array:
+        found = np.stack([nearest(point_table(batch, table.shape[1]), table)[1] for table in tables], axis=1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(tables)), pa.array(found.ravel()))
+
+    return F.map_from_arrays(F.array(*(F.lit(key).cast("bigint") for key in models)), _distances(features))
+
+
 CLUSTER_SUMS_SCHEMA = "cluster int, position int, value double"
 
 

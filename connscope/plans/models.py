@@ -407,14 +407,14 @@ book_points AS (
     f"  JOIN code_book b_{c} ON b_{c}.column_name = '{c}' AND b_{c}.value = r.{c}"
     for c in CATEGORICAL_FIELDS) + """
 )"""
-_SQUARED_DISTANCE = """
+SQUARED_DISTANCE = """
          list_sum(list_transform(range(1, len(p.features) + 1),
                   lambda i: (p.features[i] - c.center[i]) * (p.features[i] - c.center[i])))"""
 
 SCORE_CONNECTIONS_SQL = f"""
 WITH {RECORDS_CTE},{BOOK_POINTS_CTE},
 centres AS (SELECT DISTINCT cluster, center FROM centre_sets WHERE set_id = {DEFAULT_SET}),
-distances AS (SELECT p.line_id, c.cluster, {_SQUARED_DISTANCE} AS sq_distance FROM book_points p, centres c)
+distances AS (SELECT p.line_id, c.cluster, {SQUARED_DISTANCE} AS sq_distance FROM book_points p, centres c)
 SELECT line_id, cluster, sq_distance FROM (
   SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY sq_distance, cluster) AS rn
   FROM distances) WHERE rn = 1"""
@@ -423,7 +423,7 @@ STORED_MODEL_DRIFT_SQL = f"""
 WITH {RECORDS_CTE},{BOOK_POINTS_CTE},
 centres AS (SELECT DISTINCT set_id, cluster, center FROM centre_sets),
 nearest AS (
-  SELECT c.set_id, p.line_id, min({_SQUARED_DISTANCE}) AS sq_distance FROM book_points p, centres c GROUP BY ALL),
+  SELECT c.set_id, p.line_id, min({SQUARED_DISTANCE}) AS sq_distance FROM book_points p, centres c GROUP BY ALL),
 costs AS (
   SELECT s.set_id, count(n.line_id) AS points, coalesce(sum(n.sq_distance), 0.0) AS wssse
   FROM (SELECT DISTINCT set_id FROM centre_sets) s LEFT JOIN nearest n ON n.set_id = s.set_id GROUP BY s.set_id)

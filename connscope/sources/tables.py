@@ -7,6 +7,9 @@ k-means centres.  Each is one Parquet dataset named ``<table>.parquet``.
 
 from __future__ import annotations
 
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,23 @@ def code_book(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "code_book").select("column_name", "value", "code")
 
 
+class StoredModel(NamedTuple):
+    created_us: int  # when it was stored, in microseconds since 1970
+    centres: list[list[float]]
+
+
+def stored_models(spark: SparkSession, folder: str) -> dict[int, StoredModel]:
+    """All stored models by ``set_id``, read in one job.
+
+    Each has k rows of 41 doubles, so even hundreds of them are small enough
+    to hold on the driver.
+    """
+    rows = read_table(spark, folder, "centre_sets").dropDuplicates(["set_id", "cluster"]).select(
+        "set_id", "cluster", "center", F.unix_micros("created_at").alias("created_us")).orderBy("set_id", "cluster").collect()
+    return {set_id: StoredModel(max(r["created_us"] for r in own), [list(r["center"]) for r in own])
+            for set_id, own in ((i, list(g)) for i, g in groupby(rows, lambda r: r["set_id"]))}
+
+
 def centre_set(spark: SparkSession, folder: str, set_id: int) -> list[list[float]]:
     """The centres of one stored model, in cluster order.
 
