@@ -15,25 +15,29 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 2000
+SHOWN = 20  # times that a class must stand outside labelled main texts to be learned from
 MOST, LEAST, BORDER = 2.0, 0.05, 5.0  # words that a tag can cost, and that the edge of a labelled main text does
 
 # Elements whose content is never text of the page.
 _RAW = "script|style|noscript|template|svg|iframe|object|select|textarea|title"
 # Elements that hold a page's furniture.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
-# Words in an element's class, id or role that mark it as furniture.
-FURNITURE_WORDS = {
+# Names of furniture in an element's class or role, for those that no labelled page shows.
+FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "respond",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Last words of compound names that say nothing of the content, as in "comment-list".
+HOLDERS = {"area", "bar", "block", "box", "container", "inner", "item", "items", "list", "section", "slot", "wrap", "wrapper"}
 # Elements that do not end a block of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -50,18 +54,40 @@ _UNCOUNTED = {*OPEN_ENDED, *INLINE, *VOID}
 PARTS = {"html", "head", "body", "main", "article", "section", "div"}
 
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""",
+    rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg(?=[\s/])[^>]*/>|<({_RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""",
     re.I | re.S)
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_WORD = re.compile(r"[a-z]+")
-_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")  # as in "with-sidebar": says what stands beside it
+_MARKS = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ID = re.compile(r"""(?<![\w-])id\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|no|without)[-_]")  # as in "with-sidebar": says what stands beside it
 
 
-def is_furniture(name: str, attributes: str | None) -> bool:
-    """Whether an element's name, or its class, id or role, marks it as furniture."""
-    marks = _MARKS.findall(attributes) if attributes else ()
-    return name in FURNITURE or any(
-        word in FURNITURE_WORDS for mark in marks for word in _WORD.findall(_LAYOUT.sub("", mark.lower())))
+def names_of(attributes: str | None) -> list[str]:
+    """The names in an element's class and role."""
+    return [name for mark in _MARKS.findall(attributes or "") for name in mark.strip("\"'").lower().split()]
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a class stands for furniture: by its whole name, or by what a compound name is about."""
+    if name in FURNITURE_NAMES:
+        return True
+    words = re.split(r"[-_]+", name)
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    # the header of an entry holds its headline
+    return words[-1] in FURNITURE_NAMES and words[-1] != "header" and not _LAYOUT.search(name)
+
+
+def is_furniture(name: str, attributes: str | None, learned: dict[str, bool]) -> bool:
+    """Whether an element is furniture: by its own name, or by a class that is ``learned`` or named so.
+
+    An id is mostly the anchor of a heading.  It counts only if it is all that a plain box has.
+    """
+    if name in FURNITURE:
+        return True
+    marks = names_of(attributes)
+    if not marks and name == "div" and attributes and (anchor := _ID.search(attributes)):
+        return anchor[1].strip("\"'").lower() in FURNITURE_NAMES
+    return any(learned[mark] if mark in learned else names_furniture(mark) for mark in marks)
 
 
 def ends_unclosed(element: str, name: str, closing: str) -> bool:
@@ -73,7 +99,7 @@ def ends_unclosed(element: str, name: str, closing: str) -> bool:
     return bool(closing) and name not in OPEN_ENDED  # the end of what ``element`` stands in
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
+def tokens(page: str, learned: dict[str, bool]) -> Iterator[tuple[str, str, bool]]:
     """The page as ("", text, furniture) and (tag name, "/" or "", furniture) in order."""
     hidden, depth, last = "", 0, 0  # inside the furniture element ``hidden``, ``depth`` elements deep
     for found in _TOKEN.finditer(page):
@@ -96,7 +122,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
                     yield name, closing, True
                     continue
         elif (not closing and name not in VOID and name not in ("html", "head", "body", "main", "article")
-              and is_furniture(name, found[4])):
+              and is_furniture(name, found[4], learned)):
             hidden, depth = name, 1
         yield name, closing, depth > 0
     if last < len(page):
@@ -104,25 +130,47 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
 
 
 def count_tags(page: str) -> Counter:
-    """For a page that labels its main text: (tag or "" for a word, inside it) -> how often."""
+    """For a page that labels its main text: (tag, "" for a word or "." and a class, inside it) -> how often."""
     counts: Counter = Counter()
     depth = 0
-    for name, value, furniture in tokens(page):
+    for name, value, furniture in tokens(page, {}):
         if name in ("article", "main"):
             depth = max(0, depth + (-1 if value else 1))
         elif name:
             counts[name, depth > 0 and not furniture] += 1
         else:
             counts["", depth > 0 and not furniture] += len(value.split())
-    return counts if any(inside for _, inside in counts) else Counter()
+    if not any(inside for _, inside in counts):
+        return Counter()
+    opened: list[tuple[str, list[str]]] = []
+    depth = 0
+    for found in _TOKEN.finditer(page):
+        name, closing = (found[3] or "").lower(), found[2]
+        if name in ("article", "main"):
+            depth = max(0, depth + (-1 if closing else 1))
+            for _, names in opened:  # what holds the main text is no furniture
+                counts.update((f".{mark}", True) for mark in names)
+            opened = []
+        elif closing:
+            place = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == name), len(opened))
+            counts.update((f".{mark}", depth > 0) for _, names in opened[place:] for mark in names)
+            del opened[place:]
+        elif name and name not in VOID and (not opened or depth == 0 or names_of(found[4])):
+            opened.append((name, names_of(found[4])))
+    return counts
+
+
+class Weights(NamedTuple):
+    tags: dict[str, float]  # what each tag takes from a run's score, a word giving 1
+    classes: dict[str, bool]  # whether a class is furniture
 
 
-def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
-    """What each tag takes from a run's score, a word giving 1.
+def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Weights:
+    """Learn from about ``sample_pages`` pages with an ``article`` or ``main`` element.
 
-    Learned from about ``sample_pages`` pages with an ``article`` or ``main``
-    element, chosen by a hash of their html.  A tag that is as usual inside the
-    main text as words are costs little, one usual outside costs several words.
+    They are chosen by a hash of their html.  A tag that is as usual inside the
+    main text as words are costs little, one usual outside costs several words.  A class
+    that always stands outside is furniture; one that stands inside is judged by its name.
     """
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     share = sample_pages / max(1, labelled.count())
@@ -139,11 +187,15 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str,
              pa.array([counts[k] for k in keys], pa.int64())], ["tag", "inside", "times"])
 
     found = chosen.mapInArrow(run, "tag string, inside boolean, times bigint").groupBy("tag", "inside").agg(
-        F.sum("times").alias("times")).orderBy(F.desc("times")).limit(1000).collect()
+        F.sum("times").alias("times")).collect()
     times = {(r["tag"], r["inside"]): r["times"] for r in found}
     words = math.log((times.get(("", True), 0) + 1) / (times.get(("", False), 0) + 1))
-    odds = {tag: math.log((times.get((tag, True), 0) + 1) / (times.get((tag, False), 0) + 1)) for tag, _ in times if tag}
-    return {tag: min(MOST, max(LEAST, words - own)) for tag, own in odds.items()} | {"article": BORDER, "main": BORDER}
+    odds = {tag: math.log((times.get((tag, True), 0) + 1) / (times.get((tag, False), 0) + 1))
+            for tag, _ in times if tag and tag[0] != "."}
+    classes = {tag[1:]: True for (tag, inside), n in times.items()
+               if tag[:1] == "." and not inside and n >= SHOWN and (tag, True) not in times}
+    return Weights({tag: min(MOST, max(LEAST, words - own)) for tag, own in odds.items()} | {"article": BORDER, "main": BORDER},
+                   classes)
 
 
 def enclosing_span(parts: list[tuple[str, str, bool]], first: int, last: int) -> tuple[int, int]:
@@ -182,16 +234,16 @@ def enclosing_span(parts: list[tuple[str, str, bool]], first: int, last: int) ->
     return first, last
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
+def main_text(page: str | None, weights: Weights) -> str:
     """The main text of a page, its blocks joined by line breaks."""
-    parts = list(tokens(page or ""))
+    parts = list(tokens(page or "", weights.classes))
     best = score = 0.0
     start, span = 0, (0, 0)
     for i, (name, value, furniture) in enumerate(parts):
         if furniture:
             score -= 0.01  # so that a run doesn't end with it
         elif name:
-            score -= weights.get(name, 0.5)
+            score -= weights.tags.get(name, 0.5)
         else:
             score += len(value.split())
         if score <= 0:
@@ -213,7 +265,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of the main text of each row of ``pages`` (page_id, url, html).
 
-    A null or empty html has the empty text.  Repeated rows give repeated rows;
+    A header inside an article is left out like any other.  A null or empty html has the
+    empty text.  Repeated rows give repeated rows;
     other columns are ignored.
     """
     weights = fit_weights(pages)

@@ -108,7 +108,7 @@ def test_main_text_of_labelled_and_other_pages(spark):
 
 def test_furniture_without_end_tags():
     def kept(page):
-        return main_text.main_text(page, {}).split("\n")
+        return main_text.main_text(page, main_text.Weights({}, {})).split("\n")
 
     story, more = "one two three four five six", "seven eight nine ten eleven"
     assert kept(f"<p>{story}<p class=ad>buy <b>this</b> <input> now<p>{more}") == [story, more]
@@ -119,6 +119,31 @@ def test_furniture_without_end_tags():
     assert kept(f"<html><head><title>t</title><body class='page with-sidebar'><div id=has-menu>{story}</div>") == [story]
 
 
+def test_names_that_only_sound_like_furniture():
+    def kept(page):
+        return main_text.main_text(page, main_text.Weights({}, {})).split("\n")
+
+    story = "one two three four five six"
+    assert kept(f"<article><h2 id='share-prices-fall'>Shares</h2><p>{story}</article>") == ["Shares", story]
+    assert kept(f"<article><section id='search-algorithms'><p>{story}</section></article>") == [story]
+    assert kept(f"<div class='post comments-open'><p>{story}</div>") == [story]
+    assert kept(f"<article><svg class='i'/><p>{story}<svg><text>icon</text></svg></article>") == [story]
+    assert kept(f"<article><title-bar>Bar</title-bar><p>{story}</article>") == ["Bar", story]
+    for name in ("cookie-notice", "comment-list", "site_footer", "sidebar"):
+        assert kept(f"<article><p>{story}</p><div class='x {name}'>not this</div><p>{story}</article>") == [story, story]
+    assert kept(f"<article><div class='entry-header'><h1>Shares</h1></div><p>{story}</article>") == ["Shares", story]
+
+
+def test_classes_are_learned_from_labelled_pages(spark):
+    story = "one two three four five six seven"
+    page = "<div class='{0}'><div class=zz>buy this now</div><{1} class=story><p>{2}</p><div class=tip>try it</div></{1}></div>"
+    rows = [(i, f"u{i}", page.format("wrap", "article", f"{i} {story}")) for i in range(60)]
+    rows.append((100, "u", f"<div class=page><p>{story}</p><div class=zz>buy this now</div><div class=tip>try it</div><p>{story}</p></div>"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert main_text.fit_weights(table).classes == {"zz": True}
+    assert main_text.extract_main_text(table).where("page_id = 100").first().text == f"{story}\ntry it\n{story}"
+
+
 def test_short_lists_and_links_at_the_ends_are_kept():
     weights = {"li": 2.0, "ul": 2.0, "a": 2.0, "p": 0.5, "div": 1.0, "article": 5.0, "main": 5.0}
     story = "one two three four five six seven eight nine ten"
@@ -130,7 +155,7 @@ def test_short_lists_and_links_at_the_ends_are_kept():
     for page in (f"<body>{menu}<article>{body}</article>{menu}</body>", f"{menu}<main><div>{body}</div></main>{menu}",
                  f"<body>{menu}<div><p>{story}</p>{ends}</div>{menu}", f"<body>{menu}<p>{story}</p>{ends}{menu}</body>"):
         short = "<article>" not in page and "<main>" not in page
-        assert main_text.main_text(page, weights).split("\n") == ([story, "Low cost", "Fast start"] if short else want)
+        assert main_text.main_text(page, main_text.Weights(weights, {})).split("\n") == ([story, "Low cost", "Fast start"] if short else want)
     two = f"<article>{ends}<p>{story * 3}</p></article><article><p>{story * 3}</p>{ends}</article>"
-    assert main_text.main_text(f"<body>{menu}{two}{menu}", {}).split("\n") == [
+    assert main_text.main_text(f"<body>{menu}{two}{menu}", main_text.Weights({}, {})).split("\n") == [
         "Low cost", "Fast start", story * 3, story * 3, "Low cost", "Fast start"]
