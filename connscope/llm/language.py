@@ -3,18 +3,18 @@
 A text is a hashed vector of its letters' byte trigrams, weighted by TF-IDF and
 normalised.  Each language has several centroids, found by clustering its
 training vectors; the language of the nearest one by cosine is the answer.  A
-text much farther from it than any training text was is rejected, unless it is so
-short that its distance says little.
+text much farther from it than any training text was is rejected, if it is also farther
+than texts of its length usually are: short ones share few trigrams with any centroid.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ from connscope.sources.storage import Scratch, broadcast_if_small
 
 FEATURES = 1 << 12
 UNKNOWN = "und"
-EVIDENCE = 100  # different trigrams that a text needs before its distance can reject it
-_LETTER = re.compile(r"[^\W\d_]")
+LEAST_SHARE = 0.7  # of the usual score of texts of its length, from which on a text is not rejected
+_LETTER = regex.compile(r"\p{L}")
 
 # Letters in lower case, bytes of other scripts as they are, and one value for all else.
 _CLASS = np.zeros(256, np.uint32)
@@ -68,6 +68,11 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.
     return centres.astype(np.float32), np.array(reach, np.float32)
 
 
+def pace_of(evidence: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How slowly scores approach 1 as texts grow: the c of 1 / sqrt(1 + c / different trigrams)."""
+    return evidence * (1 / np.maximum(scores, 0.01) ** 2 - 1)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]  # of each centroid
@@ -75,6 +80,7 @@ class LanguageModel:
     reach: np.ndarray
     weights: np.ndarray
     slack: float
+    pace: float
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each text's language, its cosine to the nearest centroid, and whether it is rejected.
@@ -85,7 +91,8 @@ class LanguageModel:
         near = _unit(counts * self.weights) @ self.centres.T
         best = near.argmax(axis=1)
         score = np.clip(near[np.arange(len(near)), best], 0, 1).astype(np.float64)
-        rejected = (1 - score > self.reach[best] + self.slack) & ((counts > 0).sum(axis=1) >= EVIDENCE)
+        usual = 1 / np.sqrt(1 + self.pace / np.maximum((counts > 0).sum(axis=1), 1))
+        rejected = (1 - score > self.reach[best] + self.slack) & (score < LEAST_SHARE * usual)
         languages = [self.languages[i] for i in best]
         for i, text in enumerate(texts):
             if not _LETTER.search(text.as_py() or ""):
@@ -122,13 +129,18 @@ def fit_languages(labelled: DataFrame, scratch: Scratch, *, centroids: int = 4,
     def centres_of(key: tuple, table: pa.Table) -> pa.Table:
         texts = table.combine_chunks()["text"].chunk(0)
         vectors = np.vstack([trigram_counts(texts.slice(a, b - a)) for a, b in text_blocks(texts)])
-        centres, reach = cluster(_unit(vectors * weights), centroids)
-        return pa.table({"lang": [key[0].as_py()] * len(centres), "centre": pa.array(list(centres)), "reach": reach})
-
-    found = chosen.groupBy("lang").applyInArrow(centres_of, "lang string, centre array<float>, reach float").collect()
+        units = _unit(vectors * weights)
+        centres, reach = cluster(units, centroids)
+        pace = np.median(pace_of((vectors > 0).sum(axis=1), (units @ centres.T).max(axis=1)))
+        return pa.table({"lang": [key[0].as_py()] * len(centres), "centre": pa.array(list(centres)), "reach": reach,
+                         "pace": pa.array([pace] * len(centres), pa.float32())})
+
+    found = chosen.groupBy("lang").applyInArrow(
+        centres_of, "lang string, centre array<float>, reach float, pace float").collect()
     found.sort(key=lambda r: (r["lang"], r["centre"]))
     centres = np.array([r["centre"] for r in found], np.float32).reshape(len(found), FEATURES)
-    return LanguageModel([r["lang"] for r in found], centres, np.array([r["reach"] for r in found]), weights, slack)
+    return LanguageModel([r["lang"] for r in found], centres, np.array([r["reach"] for r in found]), weights, slack,
+                         float(np.median([r["pace"] for r in found])) if found else 0.0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,7 +178,12 @@ def in_fold(folds: int) -> Column:
 
 
 def held_out_languages(docs: DataFrame, *, folds: int = 5) -> DataFrame:
-    """Learn from all folds but one and identify every text: doc_id, held_out, lang_pred, score, rejected."""
+    """Learn from all folds but one and identify every text: doc_id, held_out, lang_pred, score, rejected.
+
+    ``docs`` has doc_id, text and lang.  Rows with a null text or lang are not learned from, and a
+    text that is null or has no letter is ``und``.  A row without a doc_id is not held out.  Repeated
+    rows are learned from and identified as often as they occur.
+    """
     with Scratch(docs.sparkSession, "languages") as scratch:
         model = fit_languages(docs.where(~in_fold(folds)).select("doc_id", "text", "lang"), scratch)
     found = identify_languages(docs.select("doc_id", "text"), model)

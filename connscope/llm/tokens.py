@@ -8,9 +8,11 @@ of their words.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from connscope.llm.words import hash_ranges, text_bytes
@@ -27,29 +29,37 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class TokenEncoder:
-    """Encodes texts, special tokens' strings being ordinary text."""
+    """Encodes texts; the string of a special token is that token."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        special = {token["content"] for token in stored["added_tokens"] if token["special"]}
+        self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         byte_of = _byte_of_character()
         ranks = {bytes(byte_of[c] for c in token): rank
-                 for token, rank in stored["model"]["vocab"].items() if token not in special}
+                 for token, rank in stored["model"]["vocab"].items() if token not in self.special}
         self.coder = tiktoken.Encoding("stored", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.widths = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, np.int64)
         for token, rank in ranks.items():
             self.widths[rank] = len(token)
 
-    def encode_text(self, text: str) -> np.ndarray:
+        names = sorted(self.special, key=len, reverse=True)
+        self.pattern = re.compile(f"({'|'.join(map(re.escape, names))})" if names else r"(?!)")
+
+    def _encode_plain(self, text: str) -> np.ndarray:
         return np.array(self.coder.encode_to_numpy(text), np.uint32)
 
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.concatenate([
+            np.array([self.special[part]], np.uint32) if part in self.special else self._encode_plain(part)
+            for part in self.pattern.split(text)])
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none.
 
         A text is cut before every space and line break.  No token crosses such a
         cut unless white space meets white space there; texts with that are
-        encoded as they are.
+        encoded as they are, and so are those with special tokens.
         """
         raw, bounds = text_bytes(texts)
         if not len(raw):
@@ -62,6 +72,8 @@ class TokenEncoder:
         doubled[last] = gaps[last]
         before = np.searchsorted(np.flatnonzero(doubled), bounds)
         whole = before[1:] > before[:-1]
+        for name in self.special:
+            whole |= pc.match_substring(texts, name).fill_null(False).to_numpy(zero_copy_only=False)
         gaps[bounds[:-1][filled]] = True
         starts = np.flatnonzero(gaps)
         ends = np.append(starts[1:], len(raw))
@@ -80,12 +92,12 @@ class TokenEncoder:
         width = np.where(bare, 0, end - start)
         upto = np.cumsum(width)
         spelled = raw[np.repeat(start - upto + width, width) + np.arange(upto[-1])]
-        ids = self.encode_text(spelled.tobytes().decode())
+        ids = self._encode_plain(spelled.tobytes().decode())
         stops = np.searchsorted(np.cumsum(self.widths[ids]), upto, "right")
         begins = np.concatenate([[0], stops[:-1]])
         parts, total = [ids], len(ids)
         for i in np.flatnonzero(bare):
-            own = self.encode_text(raw[start[i]:end[i]].tobytes().decode())
+            own = self._encode_plain(raw[start[i]:end[i]].tobytes().decode())
             parts.append(own)
             begins[i], stops[i], total = total, total + len(own), total + len(own)
         return np.concatenate(parts), begins, stops - begins

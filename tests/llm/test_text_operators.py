@@ -154,7 +154,7 @@ def test_languages_of_held_out_texts(spark, rows):
     chance = random.Random(3)
     made = [(1000 + i, " ".join(chance.choices(words[lang].split(), k=12)), lang)
             for i, lang in enumerate(["en", "de"] * 60)]
-    found = language.held_out_languages(table(spark, made + [(1, None, "en"), (2, "12 !?", "de"), (3, "", None)])).collect()
+    found = language.held_out_languages(table(spark, made + [(1, None, "en"), (2, "12 ½ ²!?", "de"), (3, "", None)])).collect()
     got = {r.doc_id: r for r in found}
     assert len(found) == len(made) + 3
     assert all(got[d].lang_pred == lang and 0 < got[d].score <= 1 and not got[d].rejected for d, _, lang in made)
@@ -162,6 +162,22 @@ def test_languages_of_held_out_texts(spark, rows):
     assert {d for d in got if got[d].held_out} == {d for d in got if zlib.crc32(str(d).encode()) % 5 == 0}
 
 
+def test_texts_in_an_unlearned_language_are_rejected_at_any_length(spark):
+    words = {"en": "the of and that with from this have not are was but they you his her would there been when",
+             "de": "der die und nicht mit von dass ist ein auf werden auch sich einer haben nach noch wird durch sind"}
+    other = "että kuin myös ovat kanssa jälkeen hänen sekä vuonna mutta olla joka tämä niin mukaan kaikki vielä"
+    chance = random.Random(5)
+    text = lambda source: " ".join(chance.choices(source.split(), k=chance.choice([5, 8, 15, 60, 200])))
+    made = [(i, text(words[lang]), lang) for i, lang in enumerate(["en", "de"] * 200)]
+    made += [(1000 + i, text(other), None) for i in range(100)]
+    got = language.held_out_languages(table(spark, made)).collect()
+    trigrams = {d: int((language.trigram_counts(pa.array([t])) > 0).sum()) for d, t, _ in made}
+    for short in (True, False):
+        known, unknown = ([r.rejected for r in got if (r.doc_id < 1000) is kind and (trigrams[r.doc_id] < 60) is short]
+                          for kind in (True, False))
+        assert len(unknown) > 20 and np.mean(known) < 0.02 and np.mean(unknown) > 0.9
+
+
 def test_shards(spark, rows):
     tree, grown = sharding.regular_tree(12, racks=2, rack_size=3), sharding.regular_tree(13, racks=2, rack_size=3)
     many = [*rows, *((10_000 + i, str(i), None) for i in range(600))]
@@ -192,7 +208,6 @@ def test_token_ids_equal_the_tokenizers_library(tokenizer, rows):
     from tokenizers import Tokenizer
 
     direct = Tokenizer.from_file(tokenizer)
-    direct.encode_special_tokens = True
     texts = [t for _, t, _ in rows] + ["a", " a", "a ", "\n", "it's 'the\n'S", "<|endoftext|> x", "a  b", "a\t b",
                                        "x　\ny c", "日本語 テキスト\n中"]
     for got, text in zip(TokenEncoder(tokenizer).encode(pa.array(texts)), texts):
