@@ -15,19 +15,27 @@ from connscope.sources.storage import Scratch
 from connscope.sources.tables import read_table
 
 
+def _apart(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with other names for its own columns that are called like those a stage adds."""
+    return docs.toDF(*(f"own {c}" if c in names else c for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those in none of the languages that the documents name."""
+    """Drop documents without a letter, and those in none of the languages that the documents name.
+
+    Null texts have no letter.  Repeated rows stay or go together.
+    """
     with Scratch(spark, "languages") as scratch:
         model = language.fit_languages(docs.select("doc_id", "text", "lang"), scratch)
-    found = language.identify_languages(docs, model)
-    return found.where("not rejected").select(docs.columns)
+    own = _apart(docs, "lang_pred", "score", "rejected")
+    return language.identify_languages(own, model).where("not rejected").select(own.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.
 
     Rows that share a doc_id are told apart by their texts.  Of rows that repeat both,
-    one stays.
+    one stays.  Rows without a doc_id all stay, as do null and blank texts.
     """
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     if repeated.isEmpty():
@@ -45,13 +53,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    marked = decontamination.mark_leaks(docs, read_table(spark, folder, "benchmark"))
-    return marked.where(F.size("leaks") == 0).select(docs.columns)
+    """Drop documents that hold a benchmark item.
+
+    Null and empty texts hold none.  Repeated rows stay or go together.
+    """
+    own = _apart(docs, "leaks")
+    marked = decontamination.mark_leaks(own, read_table(spark, folder, "benchmark"))
+    return marked.where(F.size("leaks") == 0).select(own.columns).toDF(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences, repeated rows and null texts (as empty ones) included."""
     return packing.pack_documents(docs, jobs.tokenizer_path())
 
 
