@@ -18,8 +18,12 @@ HISTORY_TOKENS = 512  # of which they take at most
 
 
 def tokens_of(text: Column) -> Column:
-    """An estimate: four bytes to a token, and four tokens for the turn's marks."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+    """An estimate: four ASCII characters to a token, any other byte a token, and eight for the turn's marks.
+
+    Byte-level vocabularies never take more for other scripts.
+    """
+    other = F.octet_length(F.regexp_replace(text, r"[\x00-\x7F]+", ""))
+    return F.ceil((F.octet_length(text) - other) / 4) + other + 8
 
 
 def escaped(text: Column) -> Column:
@@ -40,22 +44,24 @@ def _role_restored(role: Column) -> Column:
 
 
 def format_windows(conversations: DataFrame, *, tokens: int = TOKENS, history_turns: int = HISTORY_TURNS,
-                   history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+                   history_tokens: int = HISTORY_TOKENS, turn_tokens: str | None = None) -> DataFrame:
     """Windows of ``conversations`` (conv_id, turn, role, text), each turn new in exactly one of them.
 
     Returns conv_id, window (from 1), text, repeated (how many turns at the start
     earlier windows held) and loss (start and length in ``text`` of each target).
     A turn is ``<turn ROLE>``, a line break, its text and ``</turn>``.  Windows keep
     to ``tokens`` unless the system turn or a single turn exceeds them; no turn is
-    cut.  Turns are ordered by turn, then role and text; null role or text counts
+    cut.  ``turn_tokens`` names a column with each turn's measured tokens; without it they are
+    estimated.  Turns are ordered by turn, then role and text; null role or text counts
     as empty, and repeated rows as turns of their own.  Other columns are ignored.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     whole = Window.partitionBy("conv_id")
     turns = conversations.select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    turns = (turns.withColumn("i", F.row_number().over(order)).withColumn("tokens", tokens_of(F.col("text")))
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        (F.col(turn_tokens) if turn_tokens else F.lit(None)).cast("bigint").alias("tokens"))
+    turns = (turns.withColumn("i", F.row_number().over(order)).withColumn("tokens", F.coalesce("tokens", tokens_of(F.col("text"))))
              .withColumn("system", (F.col("i") == 1) & (F.col("role") == "system")))
     system = F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole)
     turns = turns.withColumn("room", F.greatest(F.lit(tokens - history_tokens) - system, F.lit(tokens // 4)))

@@ -8,6 +8,8 @@ by exact cosine.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +19,31 @@ from connscope.llm.components import connected_components
 from connscope.llm.words import mix
 from connscope.sources.storage import Scratch
 
-# For unit vectors at cosine 0.98, 0.2 apart: two fall on one step with probability 0.87, so all
-# 16 tables miss them once in 900,000 times.
 STEP = 1.2
-PROJECTIONS = 4
-TABLES = 16
+LEAST_PROJECTIONS = 4
+MET_BY_CHANCE = 1000  # unrelated vectors of its label that a vector may meet in a table
+MISSED = 1e-6  # of the pairs that just reach the cosine
 BLOCK_ROWS = 1024  # vectors of one bucket that are compared with as many others at once
 
 
+def same_step(distance: float) -> float:
+    """How probable it is that two unit vectors so far apart fall on one step of a projection."""
+    steps = STEP / distance
+    return math.erf(steps / math.sqrt(2)) - math.sqrt(2 / math.pi) / steps * (1 - math.exp(-steps * steps / 2))
+
+
+def plan_tables(largest: int, cosine: float) -> tuple[int, int]:
+    """Projections to a bucket and number of tables, for labels of up to ``largest`` vectors.
+
+    More projections keep unrelated vectors apart, which are at right angles on average, so
+    that a vector meets about as many of them however large its label grows.  More tables
+    make up for what near vectors then miss.
+    """
+    projections = max(LEAST_PROJECTIONS, math.ceil(math.log(max(1, largest) / MET_BY_CHANCE) / -math.log(same_step(math.sqrt(2)))))
+    near = same_step(math.sqrt(2 - 2 * min(cosine, 0.9999))) ** projections
+    return projections, math.ceil(math.log(MISSED) / math.log(1 - near))
+
+
 def unit_vectors(column: pa.ListArray) -> np.ndarray:
     rows = column.values.to_numpy(zero_copy_only=False)[column.offsets[0].as_py():column.offsets[-1].as_py()]
     rows = rows.astype(np.float64).reshape(len(column), -1)
@@ -32,23 +51,23 @@ def unit_vectors(column: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def bucket_keys(units: np.ndarray) -> np.ndarray:
+def bucket_keys(units: np.ndarray, projections: int, tables: int) -> np.ndarray:
     """The bucket of each unit vector (row) in each table (column)."""
     chance = np.random.default_rng(units.shape[1])
-    directions = chance.standard_normal((units.shape[1], TABLES * PROJECTIONS))
-    steps = np.floor(units @ directions / STEP + chance.random(TABLES * PROJECTIONS)).astype(np.int64)
-    keys = np.zeros((len(units), TABLES), np.uint64)
-    for i in range(PROJECTIONS):
-        keys = mix(keys * np.uint64(31) + steps[:, i::PROJECTIONS].astype(np.uint64) + np.uint64(i + 1))
+    directions = chance.standard_normal((units.shape[1], tables * projections))
+    steps = np.floor(units @ directions / STEP + chance.random(tables * projections)).astype(np.int64)
+    keys = np.full((len(units), tables), units.shape[1], np.uint64)  # other lengths have buckets of their own
+    for i in range(projections):
+        keys = mix(keys * np.uint64(31) + steps[:, i::projections].astype(np.uint64) + np.uint64(i + 1))
     return keys.view(np.int64)
 
 
-def _hashed(batches):
+def _hashed(batches, projections: int, tables: int):
     for batch in batches:
         lengths = np.diff(batch.column(1).offsets.to_numpy())
         for length in np.unique(lengths):
             part = batch.filter(pa.array(lengths == length))
-            keys = bucket_keys(unit_vectors(part.column(1)))
+            keys = bucket_keys(unit_vectors(part.column(1)), projections, tables)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(list(keys), pa.list_(pa.int64()))], ["print", "keys"])
 
@@ -98,8 +117,10 @@ def near_duplicate_vectors(vectors: DataFrame, *, cosine: float = 0.98) -> DataF
             rows.where("print is not null").groupBy("print").agg(
                 F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
                 F.first(F.xxhash64("label")).alias("label"), F.first("embedding").alias("embedding")), "classes")
+        largest = classes.groupBy("label").agg(F.count("*").alias("rows")).agg(F.max("rows")).first()[0] or 0
+        projections, tables = plan_tables(largest, cosine)
         keys = scratch.write(classes.select("print", "embedding").mapInArrow(
-            _hashed, "print bigint, keys array<bigint>"), "keys")
+            lambda it: _hashed(it, projections, tables), "print bigint, keys array<bigint>"), "keys")
         posts = keys.join(classes.select("print", "label"), "print").select(
             "print", "label", F.posexplode("keys").alias("table", "bucket"))
         blocks = posts.groupBy("table", "label", "bucket").agg(F.count("*").alias("members")).where("members > 1")

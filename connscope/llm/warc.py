@@ -98,9 +98,14 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
+def arrow_uri(folder: str) -> str:
+    """Spark's name of a folder as Arrow's file systems know it."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", folder))
+
+
 def _store(folder: str, data: bytes) -> str:
     """Write an archive under a new name, so that a repeated task leaves no half of one behind."""
-    files, root = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
+    files, root = fs.FileSystem.from_uri(arrow_uri(folder))
     name = f"{uuid.uuid4().hex}.warc.zst"
     files.create_dir(root)
     with files.open_output_stream(f"{root}/{name}", compression=None) as out:

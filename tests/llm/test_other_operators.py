@@ -7,6 +7,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from connscope.llm import chat, embeddings, main_text, warc
 
@@ -61,6 +62,43 @@ def test_vectors_equal_brute_force(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_compared_share_falls_while_recall_holds():
+    chance = np.random.default_rng(8)
+    base = chance.standard_normal((1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away = chance.standard_normal(base.shape)
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    shares = []
+    for largest in (1000, 1_000_000, 100_000_000):
+        plan = embeddings.plan_tables(largest, 0.98)
+        keys, others = (embeddings.bucket_keys(v, *plan) for v in (base, 0.98 * base + (1 - 0.98 ** 2) ** 0.5 * away))
+        assert (keys == others).any(axis=1).mean() >= 0.999  # pairs at exactly the least cosine
+        shares.append(np.mean([(keys[:, t, None] == keys[None, :, t]).mean() - 1 / len(keys) for t in range(6)]))
+    assert shares[0] > 20 * shares[1] > 400 * shares[2]
+
+
+def test_archives_reach_object_stores_by_sparks_names():
+    assert warc.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b"
+    assert warc.arrow_uri("file:/tmp/x") == warc.arrow_uri("file:///tmp/x") == "file:///tmp/x"
+    assert warc.arrow_uri("hdfs://name/x") == "hdfs://name/x"
+
+
+def test_windows_keep_to_their_tokens_in_any_script(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    real = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    said = ["日本語の文章です。😀🎉 " * 5, "Это русский текст, и он не очень короткий. " * 4, "plain words of an English turn " * 6, "हिन्दी में " * 8]
+    rows = [(c, i, ("user", "assistant")[i % 2], said[(i + c) % 4 if c < 4 else c % 4]) for c in range(8) for i in range(60)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(turns).collect()
+    assert len(windows) > 16 and max(len(real.encode(w.text).ids) for w in windows) <= chat.TOKENS
+    measured = chat.format_windows(turns.withColumn("size", F.lit(1000)), turn_tokens="size")
+    assert measured.where("size(split(text, '</turn>')) > 3").isEmpty()
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 8)
     test_vectors_equal_brute_force(spark)
