@@ -338,8 +338,8 @@ def stored_model_drift(spark: SparkSession, folder: str) -> DataFrame:
     A drift well above 1 says that traffic has moved away from the model's
     centres.  All models are costed in one pass over the lines.
     """
-    stored = tables.read_table(spark, folder, "centre_sets").select("set_id").distinct()
-    centres = {r["set_id"]: tables.centre_set(spark, folder, r["set_id"]) for r in stored.collect()}
+    centres = {set_id: model.centres for set_id, model in tables.stored_models(spark, folder).items()}
+    stored = spark.createDataFrame([(set_id,) for set_id in centres], "set_id bigint")
     records = rec.typed_records(tables.conn_lines(spark, folder))
     points = book_points(records, tables.code_book(spark, folder)).where(all_coded(CATEGORICAL_FIELDS))
     costs = (
