@@ -22,6 +22,7 @@ from connscope.llm.words import text_blocks, text_bytes
 from connscope.sources.storage import Scratch, broadcast_if_small
 
 FEATURES = 1 << 12
+BLOCK_ROWS = 512  # texts whose vectors a task holds at once
 UNKNOWN = "und"
 LEAST_SHARE = 0.7  # of the usual score of texts of its length, from which on a text is not rejected
 _LETTER = regex.compile(r"\p{L}")
@@ -116,7 +117,7 @@ def fit_languages(labelled: DataFrame, scratch: Scratch, *, centroids: int = 4,
     def spread_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = 0, np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for a, b in text_blocks(batch.column(0)):
+            for a, b in text_blocks(batch.column(0), block_rows=BLOCK_ROWS):
                 counts = trigram_counts(batch.column(0).slice(a, b - a))
                 rows, held = rows + len(counts), held + (counts > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array([rows]), pa.array([held.tolist()])], ["rows", "held"])
@@ -128,7 +129,7 @@ def fit_languages(labelled: DataFrame, scratch: Scratch, *, centroids: int = 4,
 
     def centres_of(key: tuple, table: pa.Table) -> pa.Table:
         texts = table.combine_chunks()["text"].chunk(0)
-        vectors = np.vstack([trigram_counts(texts.slice(a, b - a)) for a, b in text_blocks(texts)])
+        vectors = np.vstack([trigram_counts(texts.slice(a, b - a)) for a, b in text_blocks(texts, block_rows=BLOCK_ROWS)])
         units = _unit(vectors * weights)
         centres, reach = cluster(units, centroids)
         pace = np.median(pace_of((vectors > 0).sum(axis=1), (units @ centres.T).max(axis=1)))
@@ -156,7 +157,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(len(names))
-            for a, b in text_blocks(texts):
+            for a, b in text_blocks(texts, block_rows=BLOCK_ROWS):
                 part = batch.slice(a, b - a)
                 if model.languages:
                     found = model.predict(texts.slice(a, b - a))

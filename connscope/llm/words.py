@@ -22,7 +22,7 @@ _LOWER_CASE[65:91] += np.uint64(32)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-BLOCK_BYTES = 4 << 20  # text hashed at once; its work arrays take about 30 times as much
+BLOCK_BYTES = 2 << 20  # text hashed at once; its work arrays take about 30 times as much
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,12 +54,12 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` holding about ``block_bytes`` each, one text at least."""
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Row ranges of ``texts`` holding about ``block_bytes`` and at most ``block_rows`` each, one text at least."""
     sizes = np.diff(_offsets(texts))
     start = size = 0
     for i, n in enumerate(sizes):
-        if size and size + n > block_bytes:
+        if size and size + n > block_bytes or i - start >= block_rows:
             yield start, i
             start, size = i, 0
         size += int(n)
