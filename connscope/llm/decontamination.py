@@ -2,16 +2,19 @@
 
 An item that may differ by k characters is cut into k + 1 pieces; wherever it
 occurs, at least one piece is unchanged.  One automaton finds all pieces of all
-items in a single pass over a text, and the surroundings of each hit are checked
-with Myers' bit-parallel edit distance.  Short items count only as they are, and
-between word borders.
+items in a single pass over a text.  The same rule holds for every run of pieces,
+so most chance hits fail as soon as the pieces next to them are looked for.  The
+surroundings of the others are checked with Myers' bit-parallel edit distance.
+Short items count only as they are, and between word borders.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+import uuid
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -45,23 +48,70 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+@lru_cache(4096)
+def runs_around(first: int, last: int) -> list[tuple[tuple[int, int], ...]]:
+    """For each piece from ``first`` to ``last``, ever longer runs of pieces around it.
+
+    Runs come from halving.  If n pieces hold fewer than n errors, so does one of
+    the halves, by its own number of pieces.  Some unchanged piece therefore lies
+    only in runs with fewer errors than pieces.
+    """
+    if first == last:
+        return [()]
+    middle = (first + last) // 2
+    return [(*runs, (first, last)) for part in ((first, middle), (middle + 1, last)) for runs in runs_around(*part)]
+
+
 class Item:
     """A benchmark item, ready to be looked for."""
 
-    def __init__(self, number: int, text: str, error_share: float) -> None:
+    def __init__(self, number: int, text: str, error_share: float, least_chars: int = LEAST_CHARS) -> None:
         self.number, self.text = number, text
-        self.short = len(text) < LEAST_CHARS
+        self.short = len(text) < least_chars
         self.budget = 0 if self.short else int(len(text) * error_share)
-        self.places: dict[str, int] = {}
-        for i, char in enumerate(text):
-            self.places[char] = self.places.get(char, 0) | 1 << i
+
+    @cached_property
+    def places(self) -> dict[str, int]:
+        """Where each character stands, as bits."""
+        places: dict[str, int] = {}
+        for i, char in enumerate(self.text):
+            places[char] = places.get(char, 0) | 1 << i
+        return places
+
+    def cuts(self, parts: int) -> list[int]:
+        return [i * len(self.text) // parts for i in range(parts + 1)]
 
     def pieces(self) -> Iterator[tuple[str, int]]:
         """The budget-plus-one pieces and where each begins."""
-        cuts = [i * len(self.text) // (self.budget + 1) for i in range(self.budget + 2)]
+        cuts = self.cuts(self.budget + 1)
         for a, b in zip(cuts, cuts[1:]):
             yield self.text[a:b], a
 
+    @cached_property
+    def halves(self) -> list[tuple[str, int]]:
+        """Both halves of every piece and where each begins."""
+        cuts = self.cuts(self.budget + 1)
+        ends = [c for a, b in zip(cuts, cuts[1:]) for c in (a, (a + b) // 2)] + cuts[-1:]
+        return [(self.text[a:b], a) for a, b in zip(ends, ends[1:])]
+
+    def may_match(self, text: str, begin: int, piece: int) -> bool:
+        """Whether every run of pieces around an unchanged ``piece`` can have fewer errors than pieces.
+
+        An error changes one half of a piece at most, and moves the others by one
+        place, so a half that is not found near its place stands for an error.
+        """
+        errors, first, last = 0, piece, piece
+        for start, stop in runs_around(0, self.budget)[piece]:
+            budget = stop - start
+            for half, offset in self.halves[2 * start: 2 * first] + self.halves[2 * last + 2: 2 * stop + 2]:
+                place = begin + offset
+                if half and text.find(half, max(0, place - budget), max(0, place + len(half) + budget)) < 0:
+                    errors += 1
+                    if errors > budget:
+                        return False
+            first, last = start, stop
+        return True
+
     def distance(self, window: str) -> int:
         """The fewest edits between the item and any part of ``window``."""
         ones = (1 << len(self.text)) - 1
@@ -85,13 +135,15 @@ class Item:
 
 
 class Finder:
-    def __init__(self, items: list[tuple[int, str]], error_share: float) -> None:
+    """All items of a block, looked for together."""
+
+    def __init__(self, items: list[tuple[int, str]], error_share: float, least_chars: int = LEAST_CHARS) -> None:
         self.automaton = ahocorasick.Automaton()
-        pieces: dict[str, list[tuple[Item, int]]] = {}
+        pieces: dict[str, list[tuple[Item, int, int]]] = {}
         for number, text in items:
-            item = Item(number, text, error_share)
-            for piece, begin in item.pieces():
-                pieces.setdefault(piece, []).append((item, begin + len(piece)))
+            item = Item(number, text, error_share, least_chars)
+            for i, (piece, begin) in enumerate(item.pieces()):
+                pieces.setdefault(piece, []).append((item, begin + len(piece), i))
         for piece, uses in pieces.items():
             self.automaton.add_word(piece, uses)
         self.automaton.make_automaton()
@@ -102,7 +154,7 @@ class Finder:
         found: dict[int, int] = {}
         checked: set[tuple[Item, int]] = set()  # several items may share a number
         for last, uses in self.automaton.iter(text):
-            for item, end in uses:
+            for item, end, piece in uses:
                 begin = last + 1 - end
                 if found.get(item.number) == 0 or (item, begin) in checked:
                     continue
@@ -110,6 +162,8 @@ class Finder:
                     if not within_word(text, begin) and not within_word(text, last + 1):
                         found[item.number] = 0
                     continue
+                if not item.may_match(text, begin, piece):
+                    continue
                 checked.add((item, begin))
                 if text.startswith(item.text, max(begin, 0)):
                     found[item.number] = 0
@@ -120,12 +174,23 @@ class Finder:
         return found
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, error_share: float = ERROR_SHARE) -> DataFrame:
+_FINDERS: dict[str, Finder] = {}  # the latest of this worker, for its next tasks
+
+
+def _finder(key: str, items: list[tuple[int, str]], error_share: float, least_chars: int) -> Finder:
+    if key not in _FINDERS:
+        _FINDERS.clear()
+        _FINDERS[key] = Finder(items, error_share, least_chars)
+    return _FINDERS[key]
+
+
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, error_share: float = ERROR_SHARE,
+               least_chars: int = LEAST_CHARS) -> DataFrame:
     """Add ``leaks`` to ``docs``: the benchmark items (item_id, distance) that its whole text holds.
 
     ``benchmark`` has item_id and text.  Items are searched for in blocks of
     bounded size, so a large benchmark takes more passes, not more memory.  Items
-    of fewer than 25 characters are held only if they stand there unchanged, between
+    of fewer than ``least_chars`` characters are held only if they stand there unchanged, between
     word borders.  Items that are null or blank are not searched for, and items
     without an item_id neither.  A null text holds nothing.  All columns of
     ``docs`` are kept, except one named ``leaks``.
@@ -141,8 +206,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, *, error_share: float = ER
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         wanted = [(r["item_id"], text) for r in rows if (text := plain(r["text"]))]
 
-        def run(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
-            finder = Finder(wanted, error_share) if wanted else None
+        def run(batches: Iterator[pa.RecordBatch], wanted=wanted, key=uuid.uuid4().hex) -> Iterator[pa.RecordBatch]:
+            finder = _finder(key, wanted, error_share, least_chars) if wanted else None
             for batch in batches:
                 texts = batch.column(len(names))
                 for a, b in text_blocks(texts):

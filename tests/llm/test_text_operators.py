@@ -121,6 +121,27 @@ def test_bit_parallel_distance():
         assert decontamination.Item(0, item, 0.1).distance(text) == distance(item, text)
 
 
+def test_leaks_equal_brute_force():
+    chance = random.Random(4)
+    held = 0
+    for share in (0.08, 0.2, 0.3):
+        for _ in range(150):
+            items = [(i, "".join(chance.choices("abc", (5, 2, 1), k=chance.randint(1, 70)))) for i in range(6)]
+            text = ""
+            for _, item in chance.sample(items, 3):  # made-up passages with random edits
+                chars = list(item)
+                for _ in range(chance.randint(0, 1 + int(1.3 * share * len(item)))):
+                    at = chance.randrange(len(chars) + 1)
+                    chars[at: at + chance.randint(0, 1)] = chance.choice(["", "a", "b", "x"])
+                text += "".join(chars) + "".join(chance.choices("abcx", k=chance.randint(0, 9)))
+            far = {i: distance(item, text) for i, item in items}
+            want = {i: far[i] for i, item in items if far[i] <= int(len(item) * share)}
+            found = decontamination.Finder(items, share, least_chars=0).find(text)
+            assert found == want
+            held += sum(d > 0 for d in want.values())
+    assert held > 300
+
+
 def test_leaks_with_edits_are_found(spark, rows):
     items = {1: prose(11, 30), 2: prose(12, 40), 3: "too short", 4: None, 5: prose(13, 30)}
     typos = items[1].replace("t", "T", 3).replace("a", "", 2).replace(" ", "\n ", 4)
