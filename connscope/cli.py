@@ -29,7 +29,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                         help="seeding: Parallel (k-means||) or Random")
     parser.add_argument("--kMax", type=int, default=None, help="last k to fit, inclusive")
     parser.add_argument("--seed", type=int, default=42)
-    parser.add_argument("--out", default=None, help="folder for the job's tables")
+    parser.add_argument("--out", default=None, help="folder for the job's tables, none of which may exist there yet")
     parser.add_argument("--partFiles", action="store_true",
                         help="the one input is a folder of part-* files (else found out from the path)")
     parser.add_argument("inputs", nargs="+", help="files, globs, comma-separated lists or a folder")

@@ -73,7 +73,7 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
             sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, n=n, keep=keep_model)
         finally:
             ps.unpersist()
-    spark.createDataFrame([(n,)], "points bigint").write.mode("overwrite").parquet(f"{out}/point_count")
+    spark.createDataFrame([(n,)], "points bigint").write.parquet(f"{out}/point_count")
     report = storage.write_table(sweep.report(spark), f"{out}/sweep")
     models = spark.read.schema(MODELS_SCHEMA).parquet(f"{out}/models")
     return JobResult(sweep, report, listing, quarantine, models, n, out)

@@ -28,13 +28,14 @@ class CentreModel:
             "cluster int, center array<double>")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder; one that holds a model already is left alone, with an error."""
         base = path.rstrip("/")
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{base}/centres")
+        self.to_frame(spark).coalesce(1).write.parquet(f"{base}/centres")
         dims = len(self.centres[0]) if self.centres else 0
         spark.createDataFrame(
             [(self.k, dims, self.feature_names)],
             "k int, dims int, feature_names array<string>",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{base}/metadata")
+        ).coalesce(1).write.parquet(f"{base}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CentreModel":

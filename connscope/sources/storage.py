@@ -85,6 +85,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def holds_anything(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with at least one entry."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return is_folder(spark, path) and len(files.listStatus(target)) > 0
+
+
 class Scratch:
     """Intermediate tables of one job, deleted as soon as its result is written.
 
@@ -126,8 +133,8 @@ def delete_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing whatever the path held, and read it back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to a path that does not exist yet, and read it back."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from connscope.operators.taxonomy import attack_category
 from connscope.operators.traffic import HOST_FEATURES, SERVICE_FEATURES, traffic_features
+from connscope.streaming.lines import run_stream
 from connscope.streaming.sinks import read_batches, write_batch
 
 
@@ -55,13 +56,6 @@ def _lag_us() -> F.Column:
     return F.unix_micros("received_at") - F.unix_micros("ts")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
-
-
 def _utc_hour_start(ts: str) -> F.Column:
     """The start of the UTC hour holding ``ts``, whatever the session time zone."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / HOUR_US) * HOUR_US)
@@ -87,8 +81,9 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                         lateness_seconds: float = 3600.0,
                         available_now: bool = True) -> StreamingQuery:
     lateness_us = int(lateness_seconds * 1_000_000)
-    return _run(stream.select("conn_id", "ts", "received_at", "label"), lambda df, bid: hourly_batch(df, bid, out_dir, lateness_us),
-                checkpoint, available_now)
+    return run_stream(stream.select("conn_id", "ts", "received_at", "label"),
+                      lambda df, bid: hourly_batch(df, bid, out_dir, lateness_us),
+                      out_dir, checkpoint, available_now, every="30 seconds")
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -171,8 +166,9 @@ def start_traffic_features(stream: DataFrame, out_dir: str, checkpoint: str,
                            lateness_seconds: float = 3600.0, window_seconds: float = 2.0,
                            available_now: bool = True) -> StreamingQuery:
     lateness_us = int(lateness_seconds * 1_000_000)
-    return _run(stream.select(*_CONN_COLS), lambda df, bid: traffic_batch(df, bid, out_dir, lateness_us, window_seconds),
-                checkpoint, available_now)
+    return run_stream(stream.select(*_CONN_COLS),
+                      lambda df, bid: traffic_batch(df, bid, out_dir, lateness_us, window_seconds),
+                      out_dir, checkpoint, available_now, every="30 seconds")
 
 
 def flush_traffic_features(spark: SparkSession, out_dir: str, window_seconds: float = 2.0) -> None:

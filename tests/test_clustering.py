@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from connscope.operators import clustering
@@ -84,6 +85,8 @@ def test_exact_rank_value_small_and_bracketed(spark):
 def test_model_round_trip(spark, tmp_path):
     model = CentreModel([[0.1, 1e-300, -3.0], [2.0, 5.5, 7.25]], ["a", "b", "c"])
     model.save(spark, str(tmp_path / "m"))
+    with pytest.raises(AnalysisException):  # a stored model is never replaced
+        CentreModel([[1.0]]).save(spark, str(tmp_path / "m"))
     loaded = CentreModel.load(spark.newSession(), str(tmp_path / "m"))
     assert loaded.centres == model.centres and loaded.feature_names == ["a", "b", "c"]
 

@@ -50,6 +50,8 @@ def test_ingest_survives_restart(spark, tmp_path):
     assert sorted(r[0] for r in got.select("line_id").collect()) == sorted(
         r[0] for r in want.select("line_id").collect())
     bad = line_streams.ingested_quarantine(spark, f"{root}/out")
+    with pytest.raises(FileExistsError):  # another stream must not replace these batches
+        line_streams.start_ingest(line_streams.line_stream(spark, f"{incoming}/*"), f"{root}/out", f"{root}/other")
     assert bad.count() + got.count() == 80
 
 
