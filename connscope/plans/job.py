@@ -4,7 +4,7 @@
 2. Parse once: invalid lines go to a quarantine table with their reason,
    valid ones to a typed record table that every later pass reads.
 3. Build the value-to-code dictionaries over the valid lines and report them.
-4. Encode and assemble the points, persist them and count them.
+4. Encode, assemble and count the points.
 5. Sweep k from ``k_start`` until the clustering cost levels off; store every
    fitted model, the point count and the sweep report as tables.
 
@@ -19,7 +19,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +64,11 @@ def run_job(spark: SparkSession, lines: DataFrame, k_start: int, max_iter: int =
     with storage.Scratch(spark, "cluster-job") as scratch:
         checked = scratch.write(rec.checked_records(lines), "checked")
         quarantine = storage.write_table(rec.quarantine_of_checked(checked), f"{out}/quarantine")
-        ps = connection_points(rec.records_of_checked(checked), keep=()).persist(StorageLevel.DISK_ONLY)
-        try:
-            listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
-            n = ps.points.count()
-            log.info("%d valid points", n)
-            sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, n=n, keep=keep_model)
-        finally:
-            ps.unpersist()
+        ps = connection_points(rec.records_of_checked(checked), keep=())
+        listing = storage.write_table(dictionary_listing(ps.dictionary), f"{out}/dictionaries")
+        sweep = sweep_points(ps.points, k_start, threshold, k_max, init, max_iter, seed, keep_model)
+    n = sweep.n
+    log.info("%d valid points", n)
     spark.createDataFrame([(n,)], "points bigint").write.parquet(f"{out}/point_count")
     report = storage.write_table(sweep.report(spark), f"{out}/sweep")
     models = spark.read.schema(MODELS_SCHEMA).parquet(f"{out}/models")
