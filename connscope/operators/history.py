@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connscope.layout import REJ_ERROR_FLAGS, SYN_ERROR_FLAGS
-from connscope.operators.traffic import host_side, service_side
+from connscope.operators.traffic import dealt, host_side, service_side
 
 # Connections are numbered per slice of this length, so one task numbers only a slice of a busy host.
 SLICE_US = 10_000_000
@@ -22,14 +22,15 @@ SLICE_US = 10_000_000
 STRETCH = 20_000
 
 
-def with_position(rows: DataFrame, key: str, time: str = "_ts", tie: str = "_id", out: str = "_t") -> DataFrame:
+def with_position(rows: DataFrame, key: str, time: str = "_ts", tie: str = "_id", out: str = "_t",
+                  tasks: int | None = None) -> DataFrame:
     """Number the rows of each ``key`` from 1 by time, ties by ``tie``.
 
     Rows are numbered within short slices of time; the small table of slice
     sizes gives what comes before each slice.  A row without a key belongs to no
     sequence; its time takes the place of what came before.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.col(time) / SLICE_US))
+    sliced = dealt(rows.withColumn("_slice", F.floor(F.col(time) / SLICE_US)), [key, "_slice"], tasks)
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = (
         sliced.where(F.col(key).isNotNull()).groupBy(key, "_slice").agg(F.count("*").alias("_n"))
@@ -43,12 +44,12 @@ def with_position(rows: DataFrame, key: str, time: str = "_ts", tie: str = "_id"
     )
 
 
-def history_features(conns: DataFrame, latest: int = 255) -> DataFrame:
+def history_features(conns: DataFrame, latest: int = 255, tasks: int | None = None) -> DataFrame:
     """The ten ``dst_host_`` features of each connection (unique ``conn_id``).
 
     They cover the ``latest`` connections to its host, and of its service, up to
     and including itself.  A null service or port matches nothing and leaves its
-    own features null.
+    own features null.  ``tasks``, as from ``window_tasks``, bounds a task's share.
     """
     rows = conns.select(
         F.col("conn_id").alias("_id"), F.unix_micros("ts").alias("_ts"), F.col("dst_host").alias("_host"),
@@ -56,11 +57,11 @@ def history_features(conns: DataFrame, latest: int = 255) -> DataFrame:
         F.coalesce(F.col("flag").isin(list(SYN_ERROR_FLAGS)), F.lit(False)).cast("long").alias("_syn"),
         F.coalesce(F.col("flag").isin(list(REJ_ERROR_FLAGS)), F.lit(False)).cast("long").alias("_rej"),
     )
-    by_host = host_side(with_position(rows, "_host").withColumn("_payload", F.struct("_ts")),
-                        latest - 1, STRETCH, alike=("_port",))
+    by_host = host_side(with_position(rows, "_host", tasks=tasks).withColumn("_payload", F.struct("_ts")),
+                        latest - 1, STRETCH, ("_port",), tasks)
     of_host = F.struct("count", "same_srv_rate", "diff_srv_rate", "_port_rate", "serror_rate", "rerror_rate")
     rows = by_host.select("_id", "_host", "_srv", "_syn", "_rej", "_payload._ts", of_host.alias("_payload"))
-    both = service_side(with_position(rows, "_srv"), latest - 1, STRETCH)
+    both = service_side(with_position(rows, "_srv", tasks=tasks), latest - 1, STRETCH, tasks)
     return both.select(
         F.col("_id").alias("conn_id"),
         F.col("_payload.count").alias("dst_host_count"),
