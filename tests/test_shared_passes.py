@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,11 @@ def test_fewer_points_than_centres(spark):
     same = spark.range(9).select(F.array(F.lit(1.0), F.col("id") % 2 * 1.0).alias("features"))
     fit = clustering.fit_kmeans(same, 4)
     assert sorted(fit.centres) == [[1.0, 0.0], [1.0, 1.0]] and fit.stats.cost == 0
+
+
+def test_more_centres_hardly_ever_cost_more(spark):
+    rng = np.random.default_rng(5)
+    rows = [([float(x), float(y)],) for x, y in np.exp(rng.normal(5, 2, (3000, 2)))]
+    found = sweep_points(spark.createDataFrame(rows, "features array<double>").repartition(4), 10, k_max=33, threshold=0.0)
+    costs = [cost for _, cost, _ in found.fits]
+    assert len(costs) == 24 and sum(b > a for a, b in zip(costs, costs[1:])) <= 4
