@@ -49,7 +49,16 @@ def first_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame
 
 def remember(fresh: DataFrame, batch_id: int, out_dir: str) -> None:
     """Note a batch's new connections.  A replay of the batch replaces its note."""
-    write_batch(fresh.select("conn_id", "hour"), f"{out_dir}/seen", batch_id, partition_by=["hour"])
+    write_batch(by_hour(fresh.select("conn_id", "hour")), f"{out_dir}/seen", batch_id, partition_by=["hour"])
+
+
+def by_hour(conns: DataFrame) -> DataFrame:
+    """Deal connections out in stretches of time, so that writing them by hour takes about one file a task.
+
+    Otherwise every task holds some connections of every hour and writes a file for each.
+    A busy hour is cut up by ``conn_id``.
+    """
+    return conns.repartitionByRange("hour", "conn_id")
 
 
 def _lag_us() -> F.Column:
@@ -119,7 +128,7 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
         late = conns.where(_lag_us() > lateness_us)
         on_time = conns.where(_lag_us() <= lateness_us)
         write_batch(late.drop("hour").withColumn("lag_seconds", _lag_us() / 1_000_000), f"{out_dir}/late", batch_id)
-        write_batch(on_time, f"{out_dir}/connections", batch_id, partition_by=["hour"])
+        write_batch(by_hour(on_time), f"{out_dir}/connections", batch_id, partition_by=["hour"])
         batch_max, oldest = conns.agg(F.max(F.unix_micros("received_at")), F.min(
             F.when(_lag_us() <= lateness_us, F.unix_micros("ts")))).first()
     finally:

@@ -185,3 +185,11 @@ def test_an_overtaken_delivery_still_gets_its_features(spark, tmp_path):
     log_streams.flush_traffic_features(spark, root)
     found = log_streams.stream_features(spark, root).collect()
     assert sorted((r["conn_id"], r["count"]) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 1)]
+
+
+def test_a_batch_over_many_hours_is_written_in_few_files(spark, tmp_path):
+    hours, tasks = 30, 8
+    conns = spark.range(0, hours * 100, 1, tasks).select(F.col("id").alias("conn_id"), (F.col("id") % hours).alias("hour"))
+    log_streams.remember(conns, 0, str(tmp_path))
+    assert len(list(tmp_path.glob("seen/batch_id=0/hour=*/*.parquet"))) <= hours + tasks
+    assert spark.read.parquet(str(tmp_path / "seen")).distinct().count() == hours * 100
