@@ -35,3 +35,10 @@ def test_an_evenly_cut_table_is_not_shuffled(spark, tmp_path):
         assert storage.spread_stored(stored) is stored
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_table_is_not_cut_into_tiny_parts(spark, tmp_path):
+    """Repeated passes start a task for each part, which costs more than comparing a few points."""
+    path = str(tmp_path / "large")
+    spark.range(3_200_000).coalesce(1).write.parquet(path)
+    assert storage.spread_stored(spark.read.parquet(path)).rdd.getNumPartitions() == 16
