@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from connscope.operators import traffic
 from connscope.operators.history import history_features
 from connscope.operators.traffic import traffic_features, window_tasks
 
@@ -18,3 +20,13 @@ def test_windows_are_dealt_out_by_the_number_of_connections(spark):
                      lambda tasks: traffic_features(conns, "conn_id", "ts", "dst_host", "service", "flag", tasks=tasks)):
         assert features(23).rdd.getNumPartitions() == 23
         assert sorted(features(23).collect()) == sorted(features(None).collect())
+
+
+def test_a_task_looks_at_a_few_whole_buckets_at_a_time(monkeypatch):
+    monkeypatch.setattr(traffic, "ROWS_AT_ONCE", 10)
+    parts = [bucket for bucket in range(-20, 20) for _ in range(30 if bucket == 0 else 3)]
+    batches = [pa.RecordBatch.from_pydict({"_part": pa.array(parts[i:i + 7], pa.int64())}) for i in range(0, len(parts), 7)]
+    tables = [table["_part"].to_pylist() for table in traffic._whole_buckets(batches)]
+    assert sum(tables, []) == parts
+    assert all(before[-1] != after[0] for before, after in zip(tables, tables[1:]))
+    assert max(len(table) for table in tables if 0 not in table) <= 10 + 7 + 3
