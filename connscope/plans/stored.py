@@ -12,7 +12,7 @@ from connscope.operators import model_choice
 from connscope.operators.encoding import all_coded, encode_columns
 from connscope.operators.features import assemble_features
 from connscope.operators.history import history_features
-from connscope.operators.traffic import window_tasks
+from connscope.operators.traffic import dealt, window_tasks
 from connscope.plans.log import FIRST_DELIVERY_SQL, HOST_HISTORY_FEATURES_SQL, connection_records, first_deliveries, traffic_sql
 from connscope.plans.models import BOOK_POINTS_CTE, SQUARED_DISTANCE, book_points
 from connscope.plans.sql_text import RECORDS_CTE
@@ -83,7 +83,11 @@ def score_log_connections(spark: SparkSession, folder: str, out_path: str | None
     with storage.Scratch(spark, "log-scores") as scratch:
         conns = scratch.write(first_deliveries(tables.conn_log(spark, folder)), "connections")
         tasks = window_tasks(conns.count())
-        records = connection_records(conns, tasks=tasks).join(history_features(conns, tasks=tasks), "conn_id")
+        # Left to itself, Spark joins ever larger shares of a growing log in one task; with fewer
+        # parts than it would take, it shuffles both sides again.
+        parts = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        records = dealt(connection_records(conns, tasks=tasks), ["conn_id"], parts).join(
+            dealt(history_features(conns, tasks=tasks), ["conn_id"], parts), "conn_id")
         coded = encode_columns(records, book, list(CATEGORICAL_FIELDS)).withColumn("set_id", in_force)
         incomplete = F.col("duration").isNull() | F.col("src_bytes").isNull() | F.col("dst_bytes").isNull()
         reason = F.when(~all_coded(CATEGORICAL_FIELDS), "no_code").when(incomplete, "missing_value").when(

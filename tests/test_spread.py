@@ -42,3 +42,17 @@ def test_a_large_table_is_not_cut_into_tiny_parts(spark, tmp_path):
     path = str(tmp_path / "large")
     spark.range(3_200_000).coalesce(1).write.parquet(path)
     assert storage.spread_stored(spark.read.parquet(path)).rdd.getNumPartitions() == 16
+
+
+def test_even_but_large_splits_are_dealt_out(spark, tmp_path, monkeypatch):
+    """However evenly a table is cut, one task must not hold more rows the larger it is."""
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 100)
+    path = str(tmp_path / "large-splits")
+    spark.range(40_000).repartition(40).write.option("compression", "none").parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        spread = storage.spread_stored(spark.read.parquet(path))
+        assert spread.rdd.getNumPartitions() == 400
+        assert spread.distinct().count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
