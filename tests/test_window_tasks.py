@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from connscope.operators import traffic
 from connscope.operators.history import history_features
 from connscope.operators.traffic import traffic_features, window_tasks
+from connscope.plans import log
 
 
 def test_windows_are_dealt_out_by_the_number_of_connections(spark):
@@ -30,3 +33,37 @@ def test_a_task_looks_at_a_few_whole_buckets_at_a_time(monkeypatch):
     assert sum(tables, []) == parts
     assert all(before[-1] != after[0] for before, after in zip(tables, tables[1:]))
     assert max(len(table) for table in tables if 0 not in table) <= 10 + 7 + 3
+
+
+def _shuffled(df) -> list[str]:
+    """What each row holds that ``df`` deals out anew."""
+    plans, found = [df._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "RepartitionByExpression":
+            found.append(plan.schema().catalogString())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
+
+
+def test_rows_are_dealt_out_without_what_they_hold_already(spark):
+    second = timedelta(seconds=1)
+    start = datetime(1969, 12, 31, 23, 59, 58, 7, tzinfo=timezone.utc)
+    rows = [(1, start, "a", "http", "SF", "x"), (2, start + second, "a", None, None, None), (3, start + 2 * second, None, "http", "S0", "y"),
+            (4, start + 3 * second, None, None, "REJ", ""), (5, None, "a", "http", "SF", "z")]
+    schema = "id long, ts timestamp, host string, service string, flag string, note string"
+    for conns in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+        found = traffic_features(conns, "id", "ts", "host", "service", "flag", carry=("ts", "host", "service", "flag", "note"))
+        dealt = _shuffled(found)
+        assert len(dealt) == 2
+        for row in dealt:
+            assert row.count("string") == 4  # host, service, flag and note
+            assert "_part" not in row and "_since" not in row
+        assert sorted(found.select(conns.columns).collect()) == sorted(conns.collect())
+
+
+def test_feature_records_read_only_their_own_columns(spark, small_dir, monkeypatch):
+    given, records = [], log.connection_records
+    monkeypatch.setattr(log, "connection_records", lambda conns, **more: given.append(conns) or records(conns, **more))
+    assert log.connection_features_from_log(spark, small_dir).count() > 0
+    assert not {"sensor", "src_host", "src_port", "dst_port"} & set(given[0].columns)
