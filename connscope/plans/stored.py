@@ -81,7 +81,8 @@ def score_log_connections(spark: SparkSession, folder: str, out_path: str | None
     stored = F.array(*(F.struct(F.lit(us).cast("bigint").alias("us"), F.lit(i).cast("bigint").alias("set_id")) for us, i in by_time))
     in_force = F.array_max(F.filter(stored, lambda m: m["us"] <= F.unix_micros("ts")))["set_id"]
     with storage.Scratch(spark, "log-scores") as scratch:
-        conns = scratch.write(first_deliveries(tables.conn_log(spark, folder)), "connections")
+        log = tables.conn_log(spark, folder).drop("sensor", "src_host", "dst_port")  # no feature comes from these
+        conns = scratch.write(first_deliveries(log), "connections")
         tasks = window_tasks(conns.count())
         # Left to itself, Spark joins ever larger shares of a growing log in one task; with fewer
         # parts than it would take, it shuffles both sides again.
