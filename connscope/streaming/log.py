@@ -13,6 +13,9 @@ replaces its own earlier attempt and nothing is counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +39,30 @@ def log_stream(spark: SparkSession, folder: str, schema, files_per_batch: int =
     )
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """The connections of a batch that no earlier one held, each as first delivered."""
+@contextmanager
+def first_deliveries(batch: DataFrame, batch_id: int, out_dir: str) -> Iterator[DataFrame]:
+    """The connections of a batch that no earlier one held, each as first delivered.
+
+    Used as a context manager.  It keeps them meanwhile, so that a batch is read only once.
+    """
     others = [c for c in batch.columns if c not in ("conn_id", "received_at")]
     first = batch.groupBy("conn_id").agg(F.min(F.struct("received_at", *others)).alias("row")).select(
         "conn_id", "row.*").withColumn("hour", F.floor(F.unix_micros("ts") / HOUR_US))
-    span = first.agg(F.min("hour"), F.max("hour")).first()
-    seen = read_batches(batch.sparkSession, f"{out_dir}/seen", "conn_id bigint, hour bigint", keep_batch=True)
-    seen = seen.where((F.col("batch_id") < batch_id) & F.col("hour").between(span[0], span[1]))
-    return first.join(seen.select("conn_id"), "conn_id", "left_anti")
+    with _kept(first, StorageLevel.DISK_ONLY):
+        span = first.agg(F.min("hour"), F.max("hour")).first()
+        seen = read_batches(batch.sparkSession, f"{out_dir}/seen", "conn_id bigint, hour bigint", keep_batch=True)
+        seen = seen.where((F.col("batch_id") < batch_id) & F.col("hour").between(span[0], span[1]))
+        with _kept(first.join(seen.select("conn_id"), "conn_id", "left_anti"), StorageLevel.MEMORY_AND_DISK) as fresh:
+            yield fresh
+
+
+@contextmanager
+def _kept(rows: DataFrame, level: StorageLevel) -> Iterator[DataFrame]:
+    rows.persist(level)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def remember(fresh: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -74,16 +92,13 @@ def _utc_hour_start(ts: str) -> F.Column:
 
 def hourly_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: int) -> None:
     """Partial counts of one batch's on-time connections per (hour, category)."""
-    fresh = first_deliveries(batch, batch_id, out_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with first_deliveries(batch, batch_id, out_dir) as fresh:
         remember(fresh, batch_id, out_dir)
         partial = fresh.where(_lag_us() <= lateness_us).groupBy(
             _utc_hour_start("ts").alias("window_start"),
             attack_category(F.col("label")).alias("category"),
         ).agg(F.count(F.lit(1)).alias("connections"))
         write_batch(partial, f"{out_dir}/partial_counts", batch_id)
-    finally:
-        fresh.unpersist()
 
 
 def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str,
@@ -107,6 +122,7 @@ def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 _CONN_COLS = ("conn_id", "ts", "received_at", "dst_host", "service", "flag")
 _PROGRESS = "seen_until_us bigint, final_until_us bigint"
+_FLUSHED = "last_batch int"
 
 
 def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: int,
@@ -122,8 +138,7 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
     its own batch.
     """
     spark = batch.sparkSession
-    conns = first_deliveries(batch.select(*_CONN_COLS), batch_id, out_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with first_deliveries(batch.select(*_CONN_COLS), batch_id, out_dir) as conns:
         remember(conns, batch_id, out_dir)
         late = conns.where(_lag_us() > lateness_us)
         on_time = conns.where(_lag_us() <= lateness_us)
@@ -131,8 +146,6 @@ def traffic_batch(batch: DataFrame, batch_id: int, out_dir: str, lateness_us: in
         write_batch(by_hour(on_time), f"{out_dir}/connections", batch_id, partition_by=["hour"])
         batch_max, oldest = conns.agg(F.max(F.unix_micros("received_at")), F.min(
             F.when(_lag_us() <= lateness_us, F.unix_micros("ts")))).first()
-    finally:
-        conns.unpersist()
     progress = read_batches(spark, f"{out_dir}/progress", _PROGRESS, keep_batch=True)
     before = progress.where(F.col("batch_id") < batch_id).agg(
         F.max("seen_until_us"), F.max("final_until_us")).first()
@@ -182,9 +195,10 @@ def start_traffic_features(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def flush_traffic_features(spark: SparkSession, out_dir: str, window_seconds: float = 2.0) -> None:
     """Finalise the connections after the last frontier once the input is complete."""
-    progress = read_batches(spark, f"{out_dir}/progress", _PROGRESS)
-    final_from = progress.agg(F.max("final_until_us")).first()[0]
+    progress = read_batches(spark, f"{out_dir}/progress", _PROGRESS, keep_batch=True)
+    final_from, last_batch = progress.agg(F.max("final_until_us"), F.max("batch_id")).first()
     _finalise(spark, out_dir, 0, final_from, None, window_seconds, tag="features_flushed")
+    write_batch(spark.createDataFrame([(last_batch,)], _FLUSHED), f"{out_dir}/flushed", 0)
 
 
 def stream_features(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -192,10 +206,12 @@ def stream_features(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("conn_id bigint, count bigint, serror_rate double, rerror_rate double, "
               "same_srv_rate double, diff_srv_rate double, srv_count bigint, srv_serror_rate double, "
               "srv_rerror_rate double, srv_diff_host_rate double")
-    main = read_batches(spark, f"{out_dir}/features", schema).select(*cols)
+    main = read_batches(spark, f"{out_dir}/features", schema, keep_batch=True)
     flushed = read_batches(spark, f"{out_dir}/features_flushed", schema).select(*cols)
     # a stream that went on after a flush has worked out those connections again, with their whole windows
-    return main.unionByName(flushed.join(main.select("conn_id"), "conn_id", "left_anti"))
+    last_batch = read_batches(spark, f"{out_dir}/flushed", _FLUSHED).agg(F.max("last_batch")).first()[0]
+    again = main if last_batch is None else main.where(F.col("batch_id") > last_batch)
+    return main.select(*cols).unionByName(flushed.join(again.select("conn_id"), "conn_id", "left_anti"))
 
 
 def late_side_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -193,3 +193,23 @@ def test_a_batch_over_many_hours_is_written_in_few_files(spark, tmp_path):
     log_streams.remember(conns, 0, str(tmp_path))
     assert len(list(tmp_path.glob("seen/batch_id=0/hour=*/*.parquet"))) <= hours + tasks
     assert spark.read.parquet(str(tmp_path / "seen")).distinct().count() == hours * 100
+
+
+def test_each_batch_and_its_features_are_read_once(spark, tmp_path):
+    root, rows = str(tmp_path), _log_rows()
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(flag):
+        reads.add(1)
+        return flag
+
+    for i, part in enumerate([rows[:70], rows[70:], []]):
+        log = spark.createDataFrame(part, SCHEMA).withColumn("flag", counted("flag"))
+        log_streams.traffic_batch(log, i, root, lateness_us=60_000_000, window_seconds=2.0)
+    assert reads.value == len(rows)
+    log_streams.flush_traffic_features(spark, root)
+    found = log_streams.stream_features(spark, root)
+    assert found.count() == 119  # 120 connections, one of them late
+    again = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "(batch_id" in line and " > 2)" in line]
+    assert again  # only later batches can hold what the flush has worked out
